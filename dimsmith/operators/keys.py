@@ -38,11 +38,16 @@ def sequence_key(df: DataFrame, order_by: Sequence[Column | str], name: str,
     """Number rows ``start, start+1, ...`` without gaps in ascending ``order_by``.
 
     NULLs sort first and strings compare by code point. Rows tied on
-    ``order_by`` and ``tiebreak`` take consecutive keys in an open order. The
-    key column is added first, as a bigint.
+    ``order_by`` are ordered by ``tiebreak`` (by default the remaining columns
+    in their listed order), so a rebuild over the same rows gives the same
+    keys; exact copies take consecutive keys. The key column comes first, as
+    a bigint.
     """
     cols = df.columns
-    order = [_asc(c) for c in order_by] + [_asc(c) for c in (tiebreak or [])]
+    if tiebreak is None:
+        named = {c for c in order_by if isinstance(c, str)}
+        tiebreak = [c for c in cols if c not in named]
+    order = [_asc(c) for c in order_by] + [_asc(c) for c in tiebreak]
     if _is_small(df, single_task_max_rows):
         w = Window.orderBy(*order)
         keyed = df.withColumn(name, (F.row_number().over(w) + (start - 1)).cast("long"))

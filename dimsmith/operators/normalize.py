@@ -36,7 +36,10 @@ def unnest_parallel(df: DataFrame, keep: Sequence[str], lists: Mapping[str, str]
     Positions start at 1. Rows without any list give no row unless ``outer``.
     """
     types = dict(types or {})
-    zipped = F.arrays_zip(*[split_list(src, sep).alias(out) for out, src in lists.items()])
+    # A NULL list counts as empty, so it pads with NULL instead of voiding the row.
+    empty = F.array().cast("array<string>")
+    zipped = F.arrays_zip(*[F.coalesce(split_list(src, sep), empty).alias(out)
+                            for out, src in lists.items()])
     explode = F.posexplode_outer if outer else F.posexplode
     rows = df.select(*keep, explode(zipped).alias("__pos", "__item"))
     out = [F.when(F.col("__pos").isNotNull(), F.col("__pos") + 1).cast("int").alias(position)]
