@@ -25,7 +25,8 @@ def month_label(c: ColumnOrName) -> Column:
 def weekday_name(c: ColumnOrName) -> Column:
     """Weekday name of a date, Monday first (``F.weekday`` counts Monday as 0)."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.weekday(_col(c)) + 1)
+    d = _col(c)
+    return F.when(d.isNotNull(), F.element_at(names, F.weekday(d) + 1))
 
 
 def ts_literal(value: str) -> Column:

@@ -30,15 +30,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def flatten_lookups(base: DataFrame, lookups: Sequence[tuple[DataFrame, str, Sequence[str]]],
-                    broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    broadcast_max_rows: int | None = None) -> DataFrame:
     """Left-join each ``(lookup, key, columns)`` on ``key``; no match gives NULLs.
 
-    A key listed k times in a lookup yields k rows, as in any equi-join.
+    A key listed k times in a lookup yields k rows, as in any equi-join. The
+    planner broadcasts a lookup whose stored size is under its threshold;
+    ``broadcast_max_rows`` adds an explicit row-count check and hint.
     """
     out = base
     for lookup, key, cols in lookups:
         side = lookup.select(F.col(key).alias("__lk"), *cols)
-        side = bounded_broadcast(side, broadcast_max_rows)
+        if broadcast_max_rows:
+            side = bounded_broadcast(side, broadcast_max_rows)
         out = out.join(side, out[key] == side["__lk"], "left").drop("__lk")
     return out
 

@@ -65,7 +65,7 @@ def _distributed_sequence(df: DataFrame, order: list[Column], name: str, start:
               .repartitionByRange(*sort)
               .sortWithinPartitions(*sort)
               .withColumn("__mid", F.monotonically_increasing_id())
-              .select(*cols, (F.col("__mid") >> _POS_BITS).alias("__part"),
+              .select(*cols, F.shiftright("__mid", _POS_BITS).alias("__part"),
                       (F.col("__mid") % (1 << _POS_BITS)).alias("__pos")))
     # Materialize once so that the counts and the numbering see the same partitions.
     ranged = ranged.checkpoint(eager=True)

@@ -25,7 +25,7 @@ from dimsmith.functions import (
     code_to_number, date_key, first_instant_of_year, month_label, pct_change, ratio,
 )
 from dimsmith.operators.cleanse import stage
-from dimsmith.operators.joins import bounded_broadcast, flatten_lookups, resolve_key
+from dimsmith.operators.joins import flatten_lookups, resolve_key
 from dimsmith.operators.keys import attribute_key, sequence_key
 from dimsmith.sources.calendar import date_spine
 from dimsmith.sources.calendar import dim_date as _dim_date
@@ -82,9 +82,12 @@ def dim_stage(stages: DataFrame) -> DataFrame:
 FACT_COLUMNS = ("event_id", "sales_person_key", "customer_key", "product_key", "branch_key",
                 "stage_key", "date_key", "event_timestamp", "expected_amount", "contract_amount")
 
-# Dimensions of fixed size are broadcast behind a row-count check; the others
-# grow with the data and are left to the planner and adaptive execution.
-FIXED_DIM_MAX_ROWS = 10_000
+# The planner broadcasts a stored dimension whose size is under
+# spark.sql.autoBroadcastJoinThreshold, and adaptive execution re-plans with
+# the sizes measured at run time. A dimension that grows past the threshold is
+# joined by sort-merge, where adaptive skew handling splits the partitions of
+# hot keys (one customer holds a tenth of all events).
+
 
 
 def fact_opportunity_events(events: DataFrame, dim_sp: DataFrame, dim_cust: DataFrame,
@@ -100,10 +103,8 @@ def fact_opportunity_events(events: DataFrame, dim_sp: DataFrame, dim_cust: Data
     f = resolve_key(f, dim_sp, "sales_person_id", "sales_person_id", "sales_person_key")
     f = resolve_key(f, dim_cust, "customer_id", "customer_id", "customer_key")
     f = resolve_key(f, dim_prod, "__product_no", "product_id", "product_key")
-    f = resolve_key(f, dim_br, "branch_id", "branch_id", "branch_key",
-                    broadcast_max_rows=FIXED_DIM_MAX_ROWS)
-    f = resolve_key(f, dim_st, "stage_id", "stage_id", "stage_key",
-                    broadcast_max_rows=FIXED_DIM_MAX_ROWS)
+    f = resolve_key(f, dim_br, "branch_id", "branch_id", "branch_key")
+    f = resolve_key(f, dim_st, "stage_id", "stage_id", "stage_key")
     return f.select("event_id", "sales_person_key", "customer_key", "product_key", "branch_key",
                     "stage_key", date_key("event_timestamp").alias("date_key"),
                     "event_timestamp", "expected_amount", "contract_amount")
@@ -124,8 +125,7 @@ def mart_funnel_long(fact: DataFrame, dim_st: DataFrame, base_year: int = BASE_Y
     """
     f = since_year(fact, "event_timestamp", base_year).select(
         "event_id", "stage_key", month_label("event_timestamp").alias("year_month"))
-    st = bounded_broadcast(dim_st.select("stage_key", "stage_name", "stage_order"),
-                           FIXED_DIM_MAX_ROWS)
+    st = dim_st.select("stage_key", "stage_name", "stage_order")
     return (f.join(st, "stage_key", "inner")
             .groupBy("year_month", "stage_name", "stage_order")
             .agg(F.count_distinct("event_id").alias("event_count")))
@@ -151,14 +151,17 @@ def monthly_summary(fact: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
         F.sum("contract").cast(MONEY_SUM).alias("contract_amount"))
 
 
-def mart_yoy_comparison(fact: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+def mart_yoy_comparison(fact: DataFrame | None, base_year: int = BASE_YEAR,
+                        summary: DataFrame | None = None) -> DataFrame:
     """Four monthly measures beside the same month one year earlier.
 
     Months of ``base_year + 1`` on are emitted. Without a prior month the
     prior counts are NULL and the prior amounts 0; percentages are NULL unless
-    the prior value is positive.
+    the prior value is positive. Pass a stored ``summary`` (``monthly_summary``)
+    to scan the fact once: the two sides of the prior-period join otherwise
+    plan as two aggregations of the fact.
     """
-    s = monthly_summary(fact, base_year)
+    s = summary if summary is not None else monthly_summary(fact, base_year)
     cur = s.where(F.col("year") >= base_year + 1)
     prev = s.select((F.col("year") + 1).alias("year"), "month",
                     F.col("deals").alias("deals_py"),
@@ -254,9 +257,12 @@ class WarehouseBuild:
         return self._store("mart_funnel_long", lambda: mart_funnel_long(
             self.fact(), self.dim_stage(), self.base_year))
 
+    def monthly_summary(self) -> DataFrame:
+        return self._store("monthly_summary", lambda: monthly_summary(self.fact(), self.base_year))
+
     def mart_yoy_comparison(self) -> DataFrame:
         return self._store("mart_yoy_comparison", lambda: mart_yoy_comparison(
-            self.fact(), self.base_year))
+            None, self.base_year, summary=self.monthly_summary()))
 
     def build_all(self) -> dict[str, DataFrame]:
         """Every model, in dependency order."""
