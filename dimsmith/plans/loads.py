@@ -141,10 +141,15 @@ def microbatch_run(spark: SparkSession, source: DataFrame, table: str, path: str
     loaded = {r[0] for r in rows.select(day_col).distinct().collect()}
     stored = {r[0] for r in spark.table(table).where(F.col(day_col).between(lo, hi))
               .select(day_col).distinct().collect()}
-    data_cols = ", ".join(f"`{c}`" for c in cols if c != day_col)
-    for day in sorted(stored - loaded):
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({day_col} = DATE'{day}') "
-                  f"SELECT {data_cols} FROM {table} WHERE false")
+    emptied = sorted(stored - loaded)
+    if emptied:
+        # A static-partition overwrite with no rows leaves that day empty.
+        view = f"__no_rows_{table}"
+        rows.select(*[c for c in cols if c != day_col]).limit(0).createOrReplaceTempView(view)
+        for day in emptied:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({day_col} = DATE'{day}') "
+                      f"SELECT * FROM {view}")
+        spark.catalog.dropTempView(view)
     return spark.table(table)
 
 
