@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme and leading slashes, so that ``file:/a`` equals ``file:///a``."""
+    return re.sub(r"^[A-Za-z][\w+.-]*:", "", path).lstrip("/")
+
+
 def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/") + "/"
-    for f in df.inputFiles():
-        plain = f.split("://", 1)[-1].lstrip("/")
-        if plain.startswith(target.split("://", 1)[-1].lstrip("/")):
-            return True
-    return False
+    target = _plain(path.rstrip("/") + "/")
+    return any(_plain(f).startswith(target) for f in df.inputFiles())
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),

@@ -11,20 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Read marker for an empty unquoted field. Spark turns a field equal to its null
+# value into NULL, so NULL and "" can only be told apart when the marker for an
+# unquoted empty field differs from the empty string that "" reads as.
+_UNQUOTED_EMPTY = "\u0000"
 
 
 def _options(sep: str) -> dict[str, str]:
     return {"sep": sep, "header": "true", "quote": '"', "escape": '"', "nullValue": "",
             "encoding": "UTF-8", "timestampNTZFormat": TIMESTAMP_FORMAT,
-            "timestampFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd"}
+            "timestampFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd",
+            # Leading and trailing spaces are data; the writer would strip them by default.
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = "\t") -> DataFrame:
     """Read delimited files against ``schema``; a malformed line fails the job."""
     return (spark.read.options(**_options(sep)).option("mode", "FAILFAST")
-            .option("multiLine", "true").option("emptyValue", "")
-            .option("enforceSchema", "false").schema(schema).csv(path))
+            .option("multiLine", "true").option("nullValue", _UNQUOTED_EMPTY)
+            .option("emptyValue", "").option("enforceSchema", "false").schema(schema).csv(path))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
