@@ -124,8 +124,10 @@ def microbatch_run(spark: SparkSession, source: DataFrame, table: str, path: str
     """
     lo = F.lit(start).cast("date")
     hi = F.lit(end).cast("date")
+    # Rebalance by day: few files per day partition, with skewed days split by
+    # adaptive execution rather than written by one task.
     rows = source.withColumn(day_col, F.to_date(event_time)).where(
-        F.col(day_col).between(lo, hi))
+        F.col(day_col).between(lo, hi)).hint("rebalance", day_col)
     cols = rows.columns
     if not spark.catalog.tableExists(table):
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)

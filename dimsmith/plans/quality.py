@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions import ts_literal
+from dimsmith.operators.aggregates import row_counts
 from dimsmith.operators.cleanse import stage
 from dimsmith.operators.quality import Check, run_checks
 from dimsmith.plans.warehouse import WarehouseBuild
@@ -18,18 +19,10 @@ from dimsmith.sources.tables import ALL_SOURCES, CATALOG_SOURCES, CRM_SOURCES, S
 log = logging.getLogger(__name__)
 
 
-def _count_rows(named: list[tuple[str, DataFrame]], col: str = "row_count") -> DataFrame:
-    out = None
-    for name, df in named:
-        one = df.agg(F.count(F.lit(1)).alias(col)).select(F.lit(name).alias("table_name"), col)
-        out = one if out is None else out.unionByName(one)
-    return out
-
-
 def run_source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in each of the twelve source tables, as one job."""
     src = Sources(spark, data_dir)
-    return _count_rows([(n, src[n]) for n in ALL_SOURCES])
+    return row_counts([(n, src[n]) for n in ALL_SOURCES])
 
 
 STAGED_SOURCES = (*CRM_SOURCES, *CATALOG_SOURCES)
@@ -38,8 +31,8 @@ STAGED_SOURCES = (*CRM_SOURCES, *CATALOG_SOURCES)
 def run_staging_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and staged row counts of the CRM and catalog sources; stops on an empty source."""
     src = Sources(spark, data_dir)
-    raw = _count_rows([(n, src[n]) for n in STAGED_SOURCES], "source_rows")
-    staged = _count_rows([(n, stage(src[n], n)) for n in STAGED_SOURCES], "staged_rows")
+    raw = row_counts([(n, src[n]) for n in STAGED_SOURCES], "source_rows")
+    staged = row_counts([(n, stage(src[n], n)) for n in STAGED_SOURCES], "staged_rows")
     gate = raw.join(staged, "table_name").select(
         "table_name", "source_rows", "staged_rows",
         (F.col("source_rows") == F.col("staged_rows")).alias("equal"),

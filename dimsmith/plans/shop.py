@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimsmith.functions import date_key, month_label, segment, ts_literal
+from dimsmith.functions import date_key, month_label, segment
+from dimsmith.operators.filters import exclude_test_rows, filter_optional, filter_range
 from dimsmith.operators.incremental import latest_by
 from dimsmith.operators.normalize import unnest_parallel
 from dimsmith.sources.tables import Sources
@@ -242,21 +243,6 @@ def run_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
                                            segment("total_amount").alias("segment"))
 
 
-def filter_range(df: DataFrame, col: str, start: str, end: str, amount: str | None = None,
-                 min_amount=None) -> DataFrame:
-    """Rows whose ``col`` falls on a day from ``start`` to ``end`` (both included),
-    and with ``amount`` at least ``min_amount`` when given.
-
-    Expressed as a half-open timestamp range so the scan can push it down.
-    """
-    lo = ts_literal(f"{start} 00:00:00")
-    hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
-    cond = (F.col(col) >= lo) & (F.col(col) < hi)
-    if min_amount is not None:
-        cond = cond & (F.col(amount) >= F.lit(min_amount))
-    return df.where(cond)
-
-
 def run_orders_in_range(spark: SparkSession, data_dir: str, start_date: str = "2024-01-01",
                         end_date: str = "2024-12-31", min_order_amount: int = 5000) -> DataFrame:
     """Orders placed from ``start_date`` to ``end_date`` with at least ``min_order_amount``."""
@@ -265,27 +251,6 @@ def run_orders_in_range(spark: SparkSession, data_dir: str, start_date: str = "2
     return kept.select("order_id", "customer_id", "order_date", "total_amount")
 
 
-_OPS = {"=": lambda c, v: c == v, "!=": lambda c, v: c != v, ">": lambda c, v: c > v,
-        ">=": lambda c, v: c >= v, "<": lambda c, v: c < v, "<=": lambda c, v: c <= v}
-
-
-def filter_optional(df: DataFrame, predicates) -> DataFrame:
-    """AND the predicates ``(column, value)`` or ``(column, op, value)`` whose value is given.
-
-    ``op`` defaults to ``=``; a predicate with value None is skipped, and with
-    none given every row is kept.
-    """
-    cond = None
-    for p in predicates:
-        col, op, value = (p[0], "=", p[1]) if len(p) == 2 else p
-        if value is None:
-            continue
-        target = df.schema[col].dataType.simpleString()
-        term = _OPS[op](F.col(col), F.lit(value).cast(target))
-        cond = term if cond is None else cond & term
-    return df if cond is None else df.where(cond)
-
-
 def run_optional_filter_orders(spark: SparkSession, data_dir: str, predicates=(
         ("customer_id", "=", None), ("order_date", ">=", "2025-01-01 00:00:00"),
         ("status", "=", "delivered"))) -> DataFrame:
@@ -294,14 +259,6 @@ def run_optional_filter_orders(spark: SparkSession, data_dir: str, predicates=(
     return kept.select("order_id", "customer_id", "order_date", "status", "total_amount")
 
 
-def exclude_test_rows(df: DataFrame, col: str, include: bool = False,
-                      prefix: str = "TEST") -> DataFrame:
-    """Drop rows whose ``col`` starts with ``prefix`` (NULL drops too) unless ``include``."""
-    if include:
-        return df
-    return df.where(~F.col(col).startswith(prefix))
-
-
 def run_exclude_test_orders(spark: SparkSession, data_dir: str,
                             include_test_orders: bool = False) -> DataFrame:
     kept = exclude_test_rows(_orders(spark, data_dir), "customer_id", include_test_orders)

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.functions import (
-    code_to_number, date_key, first_instant_of_year, month_label, pct_change, ratio,
+    code_to_number, date_key, month_label, pct_change, ratio,
 )
 from dimsmith.operators.cleanse import stage
+from dimsmith.operators.filters import since_year
 from dimsmith.operators.joins import flatten_lookups, resolve_key
 from dimsmith.operators.keys import attribute_key, sequence_key
 from dimsmith.sources.calendar import date_spine
@@ -112,11 +113,6 @@ def fact_opportunity_events(events: DataFrame, dim_sp: DataFrame, dim_cust: Data
 
 # --- marts ------------------------------------------------------------------
 
-def since_year(df: DataFrame, ts: str, year: int) -> DataFrame:
-    """Rows from the first instant of ``year`` on, as a range the scan can push down."""
-    return df.where(F.col(ts) >= first_instant_of_year(year))
-
-
 def mart_funnel_long(fact: DataFrame, dim_st: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """Distinct events per month and stage from ``base_year`` on.
 
