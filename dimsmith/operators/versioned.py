@@ -74,11 +74,15 @@ class VersionedTable:
                stop_before_manifest: bool = False, mark: str | None = None) -> DataFrame:
         """Write ``df`` as the next state and make it current; returns the stored state.
 
-        ``mark`` is stored with the commit (for example a high-water mark).
-        ``stop_before_manifest`` ends the commit after the data write, as a
-        run that stops there would (used to prove that a rerun is safe).
+        The state is rebalanced before the write, so adaptive execution sizes
+        its files: a next state assembled from unions of many small pieces
+        would otherwise leave one file per piece, and the count would grow
+        with every commit. ``mark`` is stored with the commit (for example a
+        high-water mark). ``stop_before_manifest`` ends the commit after the
+        data write, as a run that stops there would (used to prove that a
+        rerun is safe).
         """
-        return self._write(df, "full", partition_by, stop_before_manifest, mark)
+        return self._write(df.hint("rebalance"), "full", partition_by, stop_before_manifest, mark)
 
     def append(self, df: DataFrame, stop_before_manifest: bool = False,
                mark_column: str | None = None) -> DataFrame:
