@@ -35,6 +35,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self._manifest = f"{self.root}/_manifest"
         self._cache: list | None = None
+        self._schema = None  # schema of the rows this writer committed, when known
 
     def _all_entries(self) -> list:
         # One writer per table: the manifest is read once, then kept up to date here.
@@ -68,7 +69,8 @@ class VersionedTable:
         entries = self._entries()
         if not entries:
             return None
-        return self.spark.read.parquet(*[r["path"] for r in entries])
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(*[r["path"] for r in entries])
 
     def commit(self, df: DataFrame, partition_by: tuple[str, ...] = (),
                stop_before_manifest: bool = False, mark: str | None = None) -> DataFrame:
@@ -118,4 +120,6 @@ class VersionedTable:
         entry = self.spark.createDataFrame([tuple(row)], _MANIFEST)
         entry.coalesce(1).write.mode("append").parquet(self._manifest)
         self._all_entries().append(row)
+        if kind == "full" or self._schema is None:
+            self._schema = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
