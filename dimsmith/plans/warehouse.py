@@ -16,7 +16,9 @@ later step starts from files and the fact is scanned, not recomputed.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,12 +196,13 @@ class WarehouseBuild:
     """One build of the warehouse: stages sources lazily and stores each model once.
 
     ``events`` replaces the staged event source (for a build over part of
-    the events); ``strict`` makes unreadable product codes fail the fact.
+    the events); ``strict`` makes unreadable product codes fail the fact;
+    ``threads`` bounds how many independent models build at once.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
                  events: DataFrame | None = None, strict: bool = False,
-                 base_year: int = BASE_YEAR):
+                 base_year: int = BASE_YEAR, threads: int = 4):
         self.spark = spark
         self.sources = Sources(spark, data_dir)
         self.wh = warehouse or Warehouse.for_run(spark, "warehouse")
@@ -207,6 +210,9 @@ class WarehouseBuild:
         self.strict = strict
         self.base_year = base_year
         self._stored: dict[str, DataFrame] = {}
+        self.threads = threads
+        self._lock = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     def staged(self, name: str) -> DataFrame:
         if name == "opportunity_events" and self._events is not None:
@@ -214,10 +220,32 @@ class WarehouseBuild:
         return stage(self.sources[name], name)
 
     def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._stored:
-            self._stored[name] = self.wh.write(build(), name)
+        with self._lock:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._stored:
+                self._stored[name] = self.wh.write(build(), name)
         return self._stored[name]
 
+    def _parallel(self, steps: list[Callable[[], DataFrame]]) -> None:
+        """Run independent model builds as concurrent Spark jobs.
+
+        Small models are dominated by fixed per-job cost, which overlaps when
+        their jobs run side by side; large ones share the cluster's slots.
+        """
+        if self.threads <= 1 or len(steps) == 1:
+            for step in steps:
+                step()
+            return
+        with ThreadPoolExecutor(max_workers=min(self.threads, len(steps))) as pool:
+            for f in [pool.submit(step) for step in steps]:
+                f.result()
+
+    def dimensions(self) -> None:
+        """Build the five dimensions of the fact, concurrently."""
+        self._parallel([self.dim_sales_person, self.dim_customer, self.dim_product,
+                        self.dim_branch, self.dim_stage])
+
     def dim_sales_person(self) -> DataFrame:
         return self._store("dim_sales_person",
                            lambda: dim_sales_person(self.staged("sales_persons")))
@@ -242,6 +270,7 @@ class WarehouseBuild:
 
     def fact_frame(self) -> DataFrame:
         """The fact as a plan over the stored dimensions, not yet stored."""
+        self.dimensions()
         return fact_opportunity_events(
             self.staged("opportunity_events"), self.dim_sales_person(), self.dim_customer(),
             self.dim_product(), self.dim_branch(), self.dim_stage(), strict=self.strict)
@@ -261,12 +290,14 @@ class WarehouseBuild:
             None, self.base_year, summary=self.monthly_summary()))
 
     def build_all(self) -> dict[str, DataFrame]:
-        """Every model, in dependency order."""
-        for step in (self.dim_sales_person, self.dim_customer, self.dim_branch,
-                     self.dim_product, self.dim_stage, self.dim_date, self.fact,
-                     self.mart_funnel_long, self.mart_yoy_comparison):
-            step()
-        return dict(self._stored)
+        """Every model, in dependency order; independent models build concurrently."""
+        self._parallel([self.dimensions, self.dim_date])
+        self.fact()
+        self._parallel([self.mart_funnel_long, self.mart_yoy_comparison])
+        order = ("dim_sales_person", "dim_customer", "dim_branch", "dim_product", "dim_stage",
+                 "dim_date", "fact_opportunity_events", "mart_funnel_long", "monthly_summary",
+                 "mart_yoy_comparison")
+        return {name: self._stored[name] for name in order}
 
 
 # --- jobs over a source folder ----------------------------------------------------
