@@ -21,13 +21,14 @@ def _reads_path(df: DataFrame, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                mode: str = "overwrite", dynamic_partitions: bool = False) -> None:
-    """Replace (or append to) the Parquet table at ``path``.
-
-    Overwriting files that the same plan reads would delete its own input, so
-    a full overwrite of a table the plan reads is refused; write the next
-    state elsewhere instead. ``dynamic_partitions`` replaces only the
-    partitions present in ``df``, which may read its own target.
+                mode: str = "errorifexists", dynamic_partitions: bool = False) -> None:
+    """Write the Parquet table at ``path``; by default the path must be new.
+
+    A full refresh writes the next state to a new folder (see
+    ``VersionedTable``) rather than deleting the old one. With
+    ``mode="overwrite"`` a table that the same plan reads is refused, since
+    that would delete the plan's own input; ``dynamic_partitions`` replaces
+    only the partitions present in ``df``.
     """
     if mode == "overwrite" and not dynamic_partitions and _reads_path(df, path):
         raise ValueError(f"refusing to overwrite {path}: the plan reads it")
@@ -40,7 +41,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[s
 
 
 def copy_table(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
-    """Physical copy of a table: schema and rows as they are now."""
+    """Physical copy of a table to a new path: schema and rows as they are now."""
     src = spark.read.parquet(source_path)
     write_table(src, target_path)
     return spark.read.parquet(target_path)

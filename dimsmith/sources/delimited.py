@@ -34,6 +34,6 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write ``df`` as delimited text with a header; empty strings are written as ``""``."""
-    (df.write.mode("overwrite").options(**_options(sep)).option("emptyValue", '""')
+    """Write ``df`` as delimited text with a header to a new path; empty strings become ``""``."""
+    (df.write.mode("errorifexists").options(**_options(sep)).option("emptyValue", '""')
      .option("quoteAll", "false").csv(path))

@@ -60,8 +60,8 @@ class Warehouse:
         return self.spark.read.parquet(self.path(table))
 
     def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (),
-              mode: str = "overwrite") -> DataFrame:
-        """Store ``df`` as ``table`` and return the stored table.
+              mode: str = "errorifexists") -> DataFrame:
+        """Store ``df`` as ``table`` (new in this warehouse) and return the stored table.
 
         Reading the result back cuts the lineage: later steps start from the
         files, not from the plan that made them.

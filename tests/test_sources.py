@@ -57,6 +57,8 @@ def test_write_refuses_to_overwrite_its_own_input(spark):
     wh = Warehouse.for_run(spark, "test_sink")
     stored = wh.write(spark.range(5), "t")
     with pytest.raises(ValueError, match="refusing"):
-        write_table(stored.where("id > 1"), wh.path("t"))
+        write_table(stored.where("id > 1"), wh.path("t"), mode="overwrite")
+    with pytest.raises(Exception, match="already exists"):
+        write_table(spark.range(2), wh.path("t"))
     copy = copy_table(spark, wh.path("t"), wh.path("t_backup"))
     assert sorted(r.id for r in copy.collect()) == [0, 1, 2, 3, 4]
