@@ -45,43 +45,48 @@ def schema_change_run(table: VersionedTable, batch: DataFrame, policy: str) -> D
     return table.commit(align_schema(current, batch, policy))
 
 
+ROW_HASH = "event_row_hash"
+
+
+def row_hash(cols: Sequence[str]):
+    """SHA-256 of a row's JSON text: equal exactly for rows equal in every column, NULL
+    equal to NULL (unlike a joined-text hash, values cannot run into each other)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+
+
 def incremental_fact_run(build: WarehouseBuild, table: VersionedTable, events: DataFrame,
                          lookback_days: int = 3, stop_after_write: bool = False) -> DataFrame:
     """One incremental run of the opportunity fact.
 
     Takes the staged events newer than the stored fact's latest event time
-    minus ``lookback_days`` (all of them on a first run), resolves their keys
-    against the current dimensions and appends the rows not already stored
-    (compared on the whole row, NULL equal to NULL). Only stored rows inside
-    the lookback window are compared, so a run costs its batch, not the table.
+    minus ``lookback_days`` (all of them on a first run), drops those already
+    loaded (compared on the whole staged event row, NULL equal to NULL, by a
+    row hash kept beside the fact), resolves the rest against the current
+    dimensions and appends them. Only stored rows inside the lookback window
+    are compared, so a run costs its batch, not the table. The stored rows
+    carry ``event_row_hash``; ``fact_rows`` drops it.
     """
     current = table.current()
     mark = table.mark
-    if mark is None:
-        fresh_events = events
-    else:
+    staged = events.distinct()
+    if mark is not None:
         cutoff = F.lit(mark).cast("timestamp_ntz") - F.make_interval(days=F.lit(lookback_days))
-        fresh_events = events.where(F.col("event_timestamp") > cutoff)
+        staged = staged.where(F.col("event_timestamp") > cutoff)
+    staged = staged.withColumn(ROW_HASH, row_hash(events.columns))
+    if current is not None:
+        # A stored row equal to a fresh one shares its event time, which is after the cutoff.
+        window = current if mark is None else current.where(F.col("event_timestamp") > cutoff)
+        staged = staged.join(window.select(ROW_HASH), ROW_HASH, "left_anti")
     fact = fact_opportunity_events(
-        fresh_events, build.dim_sales_person(), build.dim_customer(), build.dim_product(),
-        build.dim_branch(), build.dim_stage(), strict=build.strict)
-    if current is None:
-        fresh = fact.distinct()
-    else:
-        # Stored rows equal to a fresh one share its event time, which is after the cutoff.
-        fresh = _new_distinct(fact, current.where(F.col("event_timestamp") > cutoff))
-    return table.append(fresh, stop_before_manifest=stop_after_write,
+        staged, build.dim_sales_person(), build.dim_customer(), build.dim_product(),
+        build.dim_branch(), build.dim_stage(), strict=build.strict, carry=(ROW_HASH,))
+    return table.append(fact, stop_before_manifest=stop_after_write,
                         mark_column="event_timestamp")
 
 
-def _new_distinct(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Distinct batch rows with no equal stored row (NULL equal to NULL)."""
-    b = batch.distinct()
-    cond = None
-    for c in batch.columns:
-        term = b[c].eqNullSafe(stored[c])
-        cond = term if cond is None else cond & term
-    return b.join(stored, cond, "left_anti")
+def fact_rows(stored: DataFrame) -> DataFrame:
+    """The fact columns of an incrementally loaded fact."""
+    return stored.drop(ROW_HASH)
 
 
 def incremental_daily_orders_run(table: VersionedTable, orders: DataFrame) -> DataFrame:
@@ -162,5 +167,5 @@ def new_since_watermark(source: DataFrame, target: DataFrame | None, col: str,
 
 
 __all__ = ["append_run", "merge_run", "delete_insert_run", "schema_change_run",
-           "incremental_fact_run", "incremental_daily_orders_run", "incremental_dim_customer_run",
+           "incremental_fact_run", "fact_rows", "row_hash", "incremental_daily_orders_run", "incremental_dim_customer_run",
            "microbatch_run", "new_since_watermark", "load_append", "assert_unique"]

@@ -95,12 +95,13 @@ FACT_COLUMNS = ("event_id", "sales_person_key", "customer_key", "product_key", "
 
 def fact_opportunity_events(events: DataFrame, dim_sp: DataFrame, dim_cust: DataFrame,
                             dim_prod: DataFrame, dim_br: DataFrame, dim_st: DataFrame,
-                            strict: bool = False) -> DataFrame:
+                            strict: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Swap the natural keys of staged events for surrogate keys.
 
     Product codes lose a ``PROD`` prefix and are read as integers; an
     unreadable code gives a NULL key, or fails the job when ``strict``. Every
     event row stays; a natural key repeated in a dimension multiplies it.
+    ``carry`` names extra event columns kept after the fact's own.
     """
     f = events.withColumn("__product_no", code_to_number("product_id", strict=strict))
     f = resolve_key(f, dim_sp, "sales_person_id", "sales_person_id", "sales_person_key")
@@ -110,7 +111,7 @@ def fact_opportunity_events(events: DataFrame, dim_sp: DataFrame, dim_cust: Data
     f = resolve_key(f, dim_st, "stage_id", "stage_id", "stage_key")
     return f.select("event_id", "sales_person_key", "customer_key", "product_key", "branch_key",
                     "stage_key", date_key("event_timestamp").alias("date_key"),
-                    "event_timestamp", "expected_amount", "contract_amount")
+                    "event_timestamp", "expected_amount", "contract_amount", *carry)
 
 
 # --- marts ------------------------------------------------------------------
