@@ -108,8 +108,9 @@ def test_apply_changes_in_any_batches(spark):
     assert _sorted(map(tuple, visible(twice).collect())) == whole
 
 
-def _brute_force_history(feed_rows, months):
-    """Replay month-end snapshots in plain Python (tracked columns email and city)."""
+def _brute_force_history(feed_rows, months, mode="check"):
+    """Replay month-end snapshots in plain Python: ``check`` tracks email and city,
+    ``timestamp`` opens a version whenever the update time advances."""
     rank = {"I": 1, "U": 2, "D": 3}
     history, open_v = [], {}
     for end in months:
@@ -124,22 +125,26 @@ def _brute_force_history(feed_rows, months):
             if r[6] == "D":
                 continue
             cur = open_v.get(cid)
-            if cur is None or (cur["email"], cur["city"]) != (r[2], r[3]):
+            changed = cur is None or (
+                (cur["email"], cur["city"]) != (r[2], r[3]) if mode == "check"
+                else r[5] > cur["updated_at"])
+            if changed:
                 if cur is not None:
                     cur["valid_to"] = r[5]
                 v = {"customer_id": cid, "email": r[2], "city": r[3], "valid_from": r[5],
-                     "valid_to": None}
+                     "valid_to": None, "updated_at": r[5]}
                 history.append(v)
                 open_v[cid] = v
     return _sorted((v["customer_id"], v["email"], v["city"], v["valid_from"], v["valid_to"])
                    for v in history)
 
 
-def test_history_from_monthly_snapshots_matches_brute_force(spark):
+@pytest.mark.parametrize("mode", ["check", "timestamp"])
+def test_history_from_monthly_snapshots_matches_brute_force(spark, mode):
     feed = _feed(spark)
-    root = Warehouse.for_run(spark, "test_history").root
-    hist = history_from_snapshots(spark, feed, root, "check", "2024-01-01", "2024-04-01")
+    root = Warehouse.for_run(spark, f"test_history_{mode}").root
+    hist = history_from_snapshots(spark, feed, root, mode, "2024-01-01", "2024-04-01")
     got = _sorted((r.customer_id, r.email, r.city, r.valid_from, r.valid_to) for r in hist.collect())
     months = [dt.datetime(2024, m, 1) for m in (2, 3, 4, 5)]
-    assert got == _brute_force_history([tuple(r) for r in feed.collect()], months)
+    assert got == _brute_force_history([tuple(r) for r in feed.collect()], months, mode)
     assert hist.columns == list(HISTORY_COLUMNS)
