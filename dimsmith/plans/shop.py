@@ -146,7 +146,7 @@ def customer_behavior(customers: DataFrame, orders: DataFrame, more_than: int =
         F.sum("total_amount").cast(MONEY_SUM).alias("total_spent"))
     return (agg.where(F.col("order_count") > more_than)
             .withColumn("avg_order_value",
-                        F.col("total_spent").cast("double") / F.col("order_count")))
+                        F.col("total_spent").cast("double") / F.col("order_count"))
             .orderBy(F.col("total_spent").desc(), F.col("customer_id").asc()))
 
 
