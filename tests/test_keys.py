@@ -53,3 +53,17 @@ def test_extend_sequence_keeps_old_keys(spark):
     got = {r.id: r.k for r in extend_sequence(old, cand, "k", ["id"], ["id"]).collect()}
     assert got == {"b": 1, "d": 2, None: 3, "a": 4, "c": 5}
     assert F is not None
+
+
+def test_customer_dimension_keys_agree_between_forms(spark):
+    from dimsmith.operators.cleanse import stage
+    from dimsmith.sources.tables import Sources
+    from tests.conftest import data_dir
+
+    cust = stage(Sources(spark, data_dir("odd")).customers, "customers")
+    small = sequence_key(cust, ["customer_id"], "customer_key")
+    spread = sequence_key(cust, ["customer_id"], "customer_key", single_task_max_rows=50)
+    def order(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    assert sorted(map(tuple, small.collect()), key=order) == sorted(map(tuple, spread.collect()), key=order)
