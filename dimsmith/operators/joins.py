@@ -47,17 +47,30 @@ def flatten_lookups(base: DataFrame, lookups: Sequence[tuple[DataFrame, str, Seq
 
 
 def resolve_key(facts: DataFrame, dim: DataFrame, fact_col: Column | str, dim_nk: str,
-                dim_sk: str, broadcast_max_rows: int | None = None) -> DataFrame:
+                dim_sk: str, broadcast_max_rows: int | None = None,
+                salt_buckets: int = 0) -> DataFrame:
     """Left-join one dimension to swap a natural key for its surrogate key.
 
     Orphans stay with a NULL key; a natural key repeated in the dimension
-    multiplies the fact row.
+    multiplies the fact row. With ``salt_buckets`` the join is salted: each
+    fact row takes a deterministic salt from a hash of its own values, and
+    the dimension's key columns are replicated once per salt, so the rows of
+    one hot natural key spread over that many tasks instead of one. It costs
+    ``salt_buckets`` copies of two dimension columns; adaptive skew handling
+    does the same split only where a partition is measured to be skewed.
     """
-    side = dim.select(F.col(dim_nk).alias(f"__nk_{dim_sk}"), dim_sk)
+    nk = f"__nk_{dim_sk}"
+    side = dim.select(F.col(dim_nk).alias(nk), dim_sk)
     if broadcast_max_rows:
         side = bounded_broadcast(side, broadcast_max_rows)
     left = F.col(fact_col) if isinstance(fact_col, str) else fact_col
-    return facts.join(side, left == side[f"__nk_{dim_sk}"], "left").drop(f"__nk_{dim_sk}")
+    if not salt_buckets:
+        return facts.join(side, left == side[nk], "left").drop(nk)
+    salt = f"__salt_{dim_sk}"
+    salted = facts.withColumn(salt, F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)))
+    copies = side.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    cond = (left == copies[nk]) & (salted[salt] == copies[salt])
+    return salted.join(copies, cond, "left").drop(nk, salt)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:

@@ -95,18 +95,22 @@ FACT_COLUMNS = ("event_id", "sales_person_key", "customer_key", "product_key", "
 
 def fact_opportunity_events(events: DataFrame, dim_sp: DataFrame, dim_cust: DataFrame,
                             dim_prod: DataFrame, dim_br: DataFrame, dim_st: DataFrame,
-                            strict: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+                            strict: bool = False, carry: tuple[str, ...] = (),
+                            salt_buckets: int = 0) -> DataFrame:
     """Swap the natural keys of staged events for surrogate keys.
 
     Product codes lose a ``PROD`` prefix and are read as integers; an
     unreadable code gives a NULL key, or fails the job when ``strict``. Every
     event row stays; a natural key repeated in a dimension multiplies it.
     ``carry`` names extra event columns kept after the fact's own.
+    ``salt_buckets`` salts the joins of the dimensions that grow with the
+    data (sales person, customer, product) so a hot natural key spreads over
+    that many tasks even without adaptive skew handling.
     """
     f = events.withColumn("__product_no", code_to_number("product_id", strict=strict))
-    f = resolve_key(f, dim_sp, "sales_person_id", "sales_person_id", "sales_person_key")
-    f = resolve_key(f, dim_cust, "customer_id", "customer_id", "customer_key")
-    f = resolve_key(f, dim_prod, "__product_no", "product_id", "product_key")
+    f = resolve_key(f, dim_sp, "sales_person_id", "sales_person_id", "sales_person_key", salt_buckets=salt_buckets)
+    f = resolve_key(f, dim_cust, "customer_id", "customer_id", "customer_key", salt_buckets=salt_buckets)
+    f = resolve_key(f, dim_prod, "__product_no", "product_id", "product_key", salt_buckets=salt_buckets)
     f = resolve_key(f, dim_br, "branch_id", "branch_id", "branch_key")
     f = resolve_key(f, dim_st, "stage_id", "stage_id", "stage_key")
     return f.select("event_id", "sales_person_key", "customer_key", "product_key", "branch_key",
@@ -198,12 +202,13 @@ class WarehouseBuild:
 
     ``events`` replaces the staged event source (for a build over part of
     the events); ``strict`` makes unreadable product codes fail the fact;
-    ``threads`` bounds how many independent models build at once.
+    ``threads`` bounds how many independent models build at once;
+    ``salt_buckets`` salts the fact's joins to growing dimensions.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
                  events: DataFrame | None = None, strict: bool = False,
-                 base_year: int = BASE_YEAR, threads: int = 4):
+                 base_year: int = BASE_YEAR, threads: int = 4, salt_buckets: int = 0):
         self.spark = spark
         self.sources = Sources(spark, data_dir)
         self.wh = warehouse or Warehouse.for_run(spark, "warehouse")
@@ -212,6 +217,7 @@ class WarehouseBuild:
         self.base_year = base_year
         self._stored: dict[str, DataFrame] = {}
         self.threads = threads
+        self.salt_buckets = salt_buckets
         self._lock = threading.Lock()
         self._locks: dict[str, threading.Lock] = {}
 
@@ -274,7 +280,8 @@ class WarehouseBuild:
         self.dimensions()
         return fact_opportunity_events(
             self.staged("opportunity_events"), self.dim_sales_person(), self.dim_customer(),
-            self.dim_product(), self.dim_branch(), self.dim_stage(), strict=self.strict)
+            self.dim_product(), self.dim_branch(), self.dim_stage(), strict=self.strict,
+            salt_buckets=self.salt_buckets)
 
     def fact(self) -> DataFrame:
         return self._store("fact_opportunity_events", self.fact_frame)

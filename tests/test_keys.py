@@ -67,3 +67,21 @@ def test_customer_dimension_keys_agree_between_forms(spark):
         return tuple((x is None, str(x)) for x in r)
 
     assert sorted(map(tuple, small.collect()), key=order) == sorted(map(tuple, spread.collect()), key=order)
+
+
+def test_salted_key_join_equals_plain_join(spark):
+    from dimsmith.operators.joins import resolve_key
+
+    # One hot natural key, a repeated dimension key, an orphan and a NULL.
+    facts = spark.createDataFrame([("e%d" % i, "HOT") for i in range(400)]
+                                  + [("x1", "A"), ("x2", "B"), ("x3", "ZZZ"), ("x4", None)],
+                                  "event_id string, nk string")
+    dim = spark.createDataFrame([("HOT", 1), ("A", 2), ("B", 3), ("B", 4)], "nk string, sk long")
+    plain = resolve_key(facts, dim, "nk", "nk", "sk")
+    salted = resolve_key(facts, dim, "nk", "nk", "sk", salt_buckets=8)
+
+    def order(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    assert sorted(map(tuple, plain.collect()), key=order) == sorted(map(tuple, salted.collect()), key=order)
+    assert salted.count() == 405

@@ -42,3 +42,13 @@ def test_fact_scan_reads_only_needed_columns(spark):
 def test_latest_order_version_has_no_global_window(spark):
     plan = _plan(shop.latest_orders(warehouse.Sources(spark, data_dir("sf0.001")).order_sheets))
     assert "Window" not in plan and "SinglePartition" not in plan
+
+
+def test_salted_fact_equals_plain_fact(spark):
+    plain = WarehouseBuild(spark, data_dir("sf0.001"))
+    salted = WarehouseBuild(spark, data_dir("sf0.001"), salt_buckets=4)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    assert rows(plain.fact_frame()) == rows(salted.fact_frame())
