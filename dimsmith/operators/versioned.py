@@ -30,11 +30,12 @@ _MANIFEST = T.StructType([
 class VersionedTable:
     """A table at ``root`` whose states are folders listed in ``root/_manifest``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """``new`` declares a root made in this run, so there is no manifest to read yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifest = f"{self.root}/_manifest"
-        self._cache: list | None = None
+        self._cache: list | None = [] if new else None
         self._schema = None  # schema of the rows this writer committed, when known
 
     def _all_entries(self) -> list:

@@ -85,7 +85,7 @@ def _next_month(day: str) -> str:
 
 def history_from_snapshots(spark: SparkSession, changes: DataFrame, root: str,
                            mode: str = "check", first: str = "2022-01-01",
-                           last: str = "2025-06-01") -> DataFrame:
+                           last: str = "2025-06-01", new: bool = False) -> DataFrame:
     """Type-2 history from one snapshot per month of the replica.
 
     Each month's snapshot is the replica over the changes before the next
@@ -93,9 +93,10 @@ def history_from_snapshots(spark: SparkSession, changes: DataFrame, root: str,
     re-reads its prefix rather than storing 42 replica states). The history
     is stored as a versioned table under ``root`` and updated once per
     snapshot. ``mode`` is ``check`` (a new version when email or city
-    changes) or ``timestamp`` (when ``updated_at`` advances).
+    changes) or ``timestamp`` (when ``updated_at`` advances). ``new`` declares
+    a root made in this run.
     """
-    hist_t = VersionedTable(spark, f"{root}/history")
+    hist_t = VersionedTable(spark, f"{root}/history", new=new)
     feed = changes.select(*STATE_COLUMNS)
     history = hist_t.current()
     for month in month_starts(first, last):
@@ -115,19 +116,20 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_apply_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current replica of the shop customers, stored as the next state of its table."""
-    table = VersionedTable(spark, Warehouse.for_run(spark, "replica").path("customers"))
+    table = VersionedTable(spark, Warehouse.for_run(spark, "replica").path("customers"),
+                           new=True)
     state = table.commit(apply_changes(table.current(), _feed(spark, data_dir)))
     return visible(state)
 
 
 def run_customer_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     root = Warehouse.for_run(spark, "scd2_check").root
-    return history_from_snapshots(spark, _feed(spark, data_dir), root, "check")
+    return history_from_snapshots(spark, _feed(spark, data_dir), root, "check", new=True)
 
 
 def run_customer_snapshot_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     root = Warehouse.for_run(spark, "scd2_timestamp").root
-    return history_from_snapshots(spark, _feed(spark, data_dir), root, "timestamp")
+    return history_from_snapshots(spark, _feed(spark, data_dir), root, "timestamp", new=True)
 
 
 def run_current_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -312,7 +312,8 @@ def apply_order_retention(spark: SparkSession, data_dir: str, as_of: str = "2025
     from dimsmith.operators.versioned import VersionedTable
     from dimsmith.workspace import Warehouse
 
-    table = VersionedTable(spark, Warehouse.for_run(spark, "retention").path("order_sheets"))
+    table = VersionedTable(spark, Warehouse.for_run(spark, "retention").path("order_sheets"),
+                           new=True)
     table.commit(Sources(spark, data_dir).order_sheets)
     stored = table.commit(apply_retention(table.current(), "order_date", as_of, days))
     return stored.select("order_id", "customer_id", "order_date", "status", "total_amount",
