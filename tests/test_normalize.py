@@ -68,3 +68,34 @@ def test_dependency_violations(spark):
     df = spark.createDataFrame(rows, "customer_id string, name string, email string")
     got = [tuple(r) for r in dependency_violations(df, "customer_id", ["name", "email"]).collect()]
     assert got == [("customer_id -> name, email", "C1", 2)]
+
+
+def test_third_normal_form_rejoins_without_loss(spark):
+    from dimsmith.plans.normalization import normalize_orders
+    from dimsmith.plans.shop import latest_orders, order_lines
+    from dimsmith.sources.tables import Sources
+    from dimsmith.workspace import Warehouse
+    from tests.conftest import data_dir
+
+    sheets = Sources(spark, data_dir("odd")).order_sheets
+    wh = Warehouse.for_run(spark, "test_3nf")
+    orders = normalize_orders(spark, sheets, wh)
+    latest = latest_orders(sheets)
+    assert orders.count() == latest.count() == orders.select("order_id").distinct().count()
+    details = wh.read("order_details")
+    back = details.join(orders, "order_id").select(
+        "order_id", "position", "order_detail_id", "product_id", "quantity", "unit_price",
+        "warehouse_id", "customer_id", "address_id")
+    want = order_lines(latest).join(latest.select("order_id", "customer_id", "address_id"),
+                                    "order_id").select(*back.columns)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    assert rows(back) == rows(want)
+    for entity, key in (("customers", "customer_id"), ("addresses", "address_id"),
+                        ("products", "product_id"), ("categories", "category_id"),
+                        ("warehouses", "warehouse_id"), ("prefectures", "prefecture_code"),
+                        ("payments", "payment_id"), ("shipments", "order_id")):
+        t = wh.read(entity)
+        assert t.count() == t.select(key).distinct().count(), entity
