@@ -11,7 +11,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,14 +47,6 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
-        """Whether a completed write of ``table`` is stored."""
-        try:
-            self.spark.read.format("text").load(self.path(table) + "/_SUCCESS")
-        except AnalysisException:
-            return False
-        return True
-
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
