@@ -20,14 +20,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith.llm.batches import by_size, utf8
 from dimsmith.llm.components import connected_components
 from dimsmith.llm.word_hashes import hash_words, mix, word_sequences
 from dimsmith.workspace import Warehouse
 
-SLICE_ROWS = 1000
+#: Bits of the filter that picks the documents of candidate pairs: 16 per pair, within these bounds (32 MB).
+FILTER_BITS = (1 << 15, 1 << 28)
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,6 @@ class Forest:
         return int(self.hashes * share - 3.5 * (self.hashes * share * (1 - share)) ** 0.5)
 
 
-def _as_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
-    return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
-
-
 def _shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     shingles, at = word_sequences(*hash_words(texts), words)
     return [np.unique(shingles[a:b]) for a, b in zip(at, at[1:])]
@@ -86,17 +84,14 @@ def sign_documents(docs: DataFrame, forest: Forest) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``signature``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
-                sets = _shingle_sets(_as_bytes(batch.column(1)), forest.words)
-                signatures = _signatures(sets, forest.hashes)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0),
-                    pa.array([len(found) for found in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
-                    pa.array([row.tobytes() for row in signatures], pa.binary()),
-                ], names=["doc_id", "n_shingles", "set_key", "signature"])
+        for batch in by_size(batches, 1):
+            sets = _shingle_sets(utf8(batch.column(1)), forest.words)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0),
+                pa.array([len(found) for found in sets], pa.int64()),
+                pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
+                pa.array([row.tobytes() for row in _signatures(sets, forest.hashes)], pa.binary()),
+            ], names=["doc_id", "n_shingles", "set_key", "signature"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary"))
@@ -193,19 +188,37 @@ def candidate_pairs(classes: DataFrame, forest: Forest) -> DataFrame:
             .mapInArrow(search, "a long, b long").distinct())
 
 
-def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and its whole set of shingle hashes."""
+def shingle_sets(docs: DataFrame, words: int, pairs: DataFrame) -> DataFrame:
+    """``doc_id`` and its whole set of shingle hashes, for the documents in ``pairs`` and a few others.
+
+    The documents are picked where they are read, by a bitmap of hashed ids, so
+    their texts need not be shuffled to meet the pairs.
+    """
+    least, most = FILTER_BITS
+    bits = min(most, max(least, 1 << (16 * pairs.count()).bit_length()))
+
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(bits))
+
+    slots = pairs.select(slot("a").alias("slot")).union(pairs.select(slot("b")))
+    marked = slots.groupBy(F.expr(f"slot div {least}").alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % least).alias("bits"))
+    bitmap = np.zeros((bits // least, least // 8), dtype=np.uint8)
+    for row in marked.collect():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
-                sets = _shingle_sets(_as_bytes(batch.column(1)), words)
+            slots = whole.column(2).to_numpy()
+            chosen = whole.filter(pa.array((shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
+            for batch in by_size([chosen], 1):
+                sets = _shingle_sets(utf8(batch.column(1)), words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))],
                     names=["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles array<long>")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", slot("doc_id").alias("slot"))
+            .mapInArrow(collect, "doc_id long, shingles array<long>"))
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -234,9 +247,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
                .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
                .select("set_key", "first.doc_id", "first.signature"))
     pairs = store.write(candidate_pairs(classes, forest), "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
-    sets = store.write(shingle_sets(chosen, forest.words).dropDuplicates(["doc_id"]), "sets")
+    sets = store.write(shingle_sets(docs, forest.words, pairs), "sets").dropDuplicates(["doc_id"])
     links = confirmed_links(pairs, sets, forest.percent)
     groups = connected_components(links, "a", "b", store)
     named = (classes.select("set_key", F.col("doc_id").alias("vertex")).join(groups, "vertex", "left")
