@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimsmith.llm.batches import by_size
 from dimsmith.llm.chunks import cut_at_spaces
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_CHARS = 16_000_000
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 200_000
 _NONE = np.int32(2**31 - 1)
 
 
@@ -150,16 +150,6 @@ def _from_file(data: bytes, pattern: str) -> BytePairs:
                      pattern)
 
 
-def _slices(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of about ``BATCH_CHARS`` together, null taken as empty."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= BATCH_CHARS or i == len(texts) - 1:
-            yield start, [text or "" for text in texts[start:i + 1]]
-            start, size = i + 1, 0
-
-
 def encode_texts(docs: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> DataFrame:
     """``doc_id`` and ``tokens``: the token ids of the whole text, as little-endian 32-bit integers.
 
@@ -171,10 +161,9 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, pattern: str = PATTERN) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _from_file(shared.value, pattern)
-        for batch in batches:
-            for start, texts in _slices(batch.column(1).to_pylist()):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)),
-                                                  pa.array(coder.encode(texts), pa.binary())], names=["doc_id", "tokens"])
+        for batch in by_size(batches, 1):
+            tokens = coder.encode([text or "" for text in batch.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
 
     kind = docs.schema["doc_id"].dataType
     return docs.select("doc_id", "text").mapInArrow(
@@ -188,11 +177,9 @@ def decode_tokens(encoded: DataFrame, vocabulary: bytes, pattern: str = PATTERN)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _from_file(shared.value, pattern)
-        for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
-                decoded = pa.array([coder.decode(packed or b"") for packed in batch.column(at).to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
+        for batch in by_size(batches, at):
+            decoded = pa.array([coder.decode(packed or b"") for packed in batch.column(at).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 

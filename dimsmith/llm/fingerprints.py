@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimsmith.llm.batches import by_size, utf8
 from dimsmith.llm.word_hashes import hash_words, mix, word_sequences
 
 SAMPLES = 128
 TERM_BITS = 15
-SLICE_ROWS = 500
 
 
 @lru_cache(maxsize=1)
@@ -73,13 +73,10 @@ def add_fingerprints(docs: DataFrame, **columns: str) -> DataFrame:
     kept = [field for field in docs.schema if field.name not in columns and field.name not in columns.values()]
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
-                added = [pa.array(_fingerprints([text or b"" for text in column.cast(pa.binary()).to_pylist()]), pa.string())
-                         for column in batch.columns[len(kept):]]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *added],
-                                                 names=[*(field.name for field in kept), *columns])
+        for batch in by_size(batches, len(kept)):
+            added = [pa.array(_fingerprints(utf8(column)), pa.string()) for column in batch.columns[len(kept):]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *added],
+                                             names=[*(field.name for field in kept), *columns])
 
     return docs.select(*(field.name for field in kept), *(F.col(text).alias(f"{name}_text") for name, text in columns.items())).mapInArrow(
         fingerprint, T.StructType([*kept, *(T.StructField(name, T.StringType()) for name in columns)]))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimsmith.llm.batches import by_size, utf8
 from dimsmith.llm.word_hashes import BLOCK_BYTES, hash_words
 
 BITS = 14
@@ -76,14 +77,10 @@ def text_features(text: bytes) -> Iterator[np.ndarray]:
         yield features
 
 
-def _utf8(column: pa.Array) -> list[bytes]:
-    return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
-
-
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_size(batches, 2):
         found, shares = [], []
-        for text in _utf8(batch.column(2)):
+        for text in utf8(batch.column(2)):
             counts = np.zeros(BUCKETS, dtype=np.float32)
             for features in text_features(text):
                 counts += np.bincount(features, minlength=BUCKETS)
@@ -139,8 +136,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     at = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = pa.array(known.value.scores(_utf8(batch.column(at))))
+        for batch in by_size(batches, at):
+            scores = pa.array(known.value.scores(utf8(batch.column(at))))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
 
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimsmith.llm.batches import by_size
 from dimsmith.llm.contents import distinct_texts, with_content
 from dimsmith.operators.versioned import VersionedTable
 from dimsmith.workspace import Warehouse
@@ -52,7 +53,7 @@ def _scan(rules: tuple[Rule, ...]):
     ready = {rule.version: (re.compile(rule.pattern, re.ASCII), place, rule) for place, rule in enumerate(rules)}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, 1):
             found = []
             for text, versions in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 spans = []
@@ -125,7 +126,7 @@ def redact_secrets(docs: DataFrame, ledger: VersionedTable, rules: tuple[Rule, .
     docs_columns, at = docs.columns, docs.columns.index("text")
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, at):
             texts = batch.column(at).to_pylist()
             for i, findings in enumerate(batch.column(len(docs_columns)).to_pylist()):
                 parts, end = [], 0

@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith.llm.batches import by_size
 from dimsmith.llm.chunks import cut_at_spaces
 from dimsmith.llm.contents import distinct_texts, with_content
 from dimsmith.operators.versioned import VersionedTable
 from dimsmith.workspace import Warehouse
 
-KNOWN_CHUNKS = 1_000_000
-SLICE_ROWS = 2000
+KNOWN_CHUNKS = 500_000
 
 
 class ChunkCounter:
@@ -94,13 +94,11 @@ def count_tokens(docs: DataFrame, cache: VersionedTable, name: str, tokenizer: b
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = token_counter(name, shared.value)
-        for whole in batches:
-            for start in range(0, len(whole), SLICE_ROWS):
-                batch = whole.slice(start, SLICE_ROWS)
-                counts = counter(batch.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([version] * len(batch), pa.binary()), pa.array(counts, pa.int64())],
-                    names=["content", "tokenizer", "n_tokens"])
+        for batch in by_size(batches, 1):
+            counts = counter(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([version] * len(batch), pa.binary()), pa.array(counts, pa.int64())],
+                names=["content", "tokenizer", "n_tokens"])
 
     missing = distinct_texts(docs)
     have = cache.current()
