@@ -1,10 +1,9 @@
 """Joins of a star schema: lookups folded into dimensions, natural keys swapped
 for surrogate keys, prior-period and point-in-time matches.
 
-Spark chooses the join algorithm. Only sides whose size is checked here are
-hinted for broadcast; everything else is left to adaptive execution, which
-broadcasts at run time when a side turns out small and splits skewed
-partitions of a sort-merge join when one key holds many rows.
+Spark chooses the join algorithm: adaptive execution broadcasts a side that turns
+out small at run time, and splits skewed partitions of a sort-merge join when one
+key holds many rows.
 """
 
 from __future__ import annotations
@@ -14,41 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup with at most this many rows is broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, and the join shuffles instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def flatten_lookups(base: DataFrame, lookups: Sequence[tuple[DataFrame, str, Sequence[str]]],
-                    broadcast_max_rows: int | None = None) -> DataFrame:
+def flatten_lookups(base: DataFrame, lookups: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
     """Left-join each ``(lookup, key, columns)`` on ``key``; no match gives NULLs.
 
     A key listed k times in a lookup yields k rows, as in any equi-join. The
-    planner broadcasts a lookup whose stored size is under its threshold;
-    ``broadcast_max_rows`` adds an explicit row-count check and hint.
+    planner broadcasts a lookup whose stored size is under its threshold.
     """
     out = base
     for lookup, key, cols in lookups:
         side = lookup.select(F.col(key).alias("__lk"), *cols)
-        if broadcast_max_rows:
-            side = bounded_broadcast(side, broadcast_max_rows)
         out = out.join(side, out[key] == side["__lk"], "left").drop("__lk")
     return out
 
 
 def resolve_key(facts: DataFrame, dim: DataFrame, fact_col: Column | str, dim_nk: str,
-                dim_sk: str, broadcast_max_rows: int | None = None,
-                salt_buckets: int = 0) -> DataFrame:
+                dim_sk: str, salt_buckets: int = 0) -> DataFrame:
     """Left-join one dimension to swap a natural key for its surrogate key.
 
     Orphans stay with a NULL key; a natural key repeated in the dimension
@@ -61,8 +41,6 @@ def resolve_key(facts: DataFrame, dim: DataFrame, fact_col: Column | str, dim_nk
     """
     nk = f"__nk_{dim_sk}"
     side = dim.select(F.col(dim_nk).alias(nk), dim_sk)
-    if broadcast_max_rows:
-        side = bounded_broadcast(side, broadcast_max_rows)
     left = F.col(fact_col) if isinstance(fact_col, str) else fact_col
     if not salt_buckets:
         return facts.join(side, left == side[nk], "left").drop(nk)

@@ -1,11 +1,9 @@
 """Surrogate keys: gap-free sequences, dense attribute ranks and hash keys.
 
-A gap-free key in a global order is the one place where a warehouse build
-needs a total order over a whole table. A plain ``row_number`` over an
-unpartitioned window runs in a single task, so it is used only for tables
-proven small; larger ones are range-partitioned on the order, each partition
-numbers its rows locally, and a broadcast table of per-partition counts (one
-row per partition) turns local positions into global keys.
+A gap-free key in a global order needs a total order over a whole table. Rows
+are range-partitioned on the order, each partition numbers its rows locally, and
+a broadcast table of per-partition counts (one row per partition) turns local
+positions into global keys, so no task ever holds the whole table.
 """
 
 from __future__ import annotations
@@ -16,9 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions import hash_key
-
-# Tables up to this many rows are numbered in one task; larger ones are spread.
-SINGLE_TASK_MAX_ROWS = 2_000_000
+from dimsmith.workspace import shared_root
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -27,14 +23,8 @@ def _asc(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_first()
 
 
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    """Bounded check: reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def sequence_key(df: DataFrame, order_by: Sequence[Column | str], name: str,
-                 tiebreak: Sequence[Column | str] | None = None, start: int = 1,
-                 single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+                 tiebreak: Sequence[Column | str] | None = None, start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ascending ``order_by``.
 
     NULLs sort first and strings compare by code point. Rows tied on
@@ -48,15 +38,6 @@ def sequence_key(df: DataFrame, order_by: Sequence[Column | str], name: str,
         named = {c for c in order_by if isinstance(c, str)}
         tiebreak = [c for c in cols if c not in named]
     order = [_asc(c) for c in order_by] + [_asc(c) for c in tiebreak]
-    if _is_small(df, single_task_max_rows):
-        w = Window.orderBy(*order)
-        keyed = df.withColumn(name, (F.row_number().over(w) + (start - 1)).cast("long"))
-        return keyed.select(name, *cols)
-    return _distributed_sequence(df, order, name, start)
-
-
-def _distributed_sequence(df: DataFrame, order: list[Column], name: str, start: int) -> DataFrame:
-    cols = df.columns
     # A last tiebreak makes every row distinct, so range partitioning can split
     # even a value held by a large share of the rows across many partitions.
     src = "__src_pos"
@@ -67,6 +48,7 @@ def _distributed_sequence(df: DataFrame, order: list[Column], name: str, start:
               .withColumn("__mid", F.monotonically_increasing_id())
               .select(*cols, F.shiftright("__mid", _POS_BITS).alias("__part"),
                       (F.col("__mid") % (1 << _POS_BITS)).alias("__pos")))
+    shared_root(df.sparkSession)  # names the folder of the checkpoint
     # Materialize once so that the counts and the numbering see the same partitions.
     ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))

@@ -12,16 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Separator of list cells: a comma, sometimes followed by spaces.
-LIST_SEPARATOR = r",\s*"
+LIST_SEPARATOR = ","
 # Token that stands for a missing value inside a list.
 NULL_TOKEN = "NULL"
 
 
 def split_list(c: Column | str, sep: str = LIST_SEPARATOR) -> Column:
-    """Array of the tokens of a list cell; NULL for a NULL or blank cell."""
+    """Array of the tokens of a list cell, without spaces around them; NULL for a NULL or blank cell."""
     cell = F.col(c) if isinstance(c, str) else c
-    return F.when(F.trim(cell) != "", F.split(cell, sep))
+    return F.when(F.trim(cell) != "", F.transform(F.split(cell, sep), lambda x: F.trim(x)))
 
 
 def unnest_parallel(df: DataFrame, keep: Sequence[str], lists: Mapping[str, str],
@@ -31,8 +30,8 @@ def unnest_parallel(df: DataFrame, keep: Sequence[str], lists: Mapping[str, str]
     """One row per list position: the i-th token of every list together.
 
     ``lists`` maps an output column to the list column it comes from. Lists
-    shorter than the longest are padded with NULL, the ``null_token`` becomes
-    NULL, and ``types`` casts tokens leniently (unparsable gives NULL).
+    shorter than the longest are padded with NULL, empty tokens and the
+    ``null_token`` become NULL, and ``types`` casts tokens leniently (unparsable gives NULL).
     Positions start at 1. Rows without any list give no row unless ``outer``.
     """
     types = dict(types or {})
@@ -44,24 +43,25 @@ def unnest_parallel(df: DataFrame, keep: Sequence[str], lists: Mapping[str, str]
     rows = df.select(*keep, explode(zipped).alias("__pos", "__item"))
     out = [F.when(F.col("__pos").isNotNull(), F.col("__pos") + 1).cast("int").alias(position)]
     for name in lists:
-        token = F.nullif(F.col(f"__item.{name}"), F.lit(null_token))
+        token = F.nullif(F.nullif(F.col(f"__item.{name}"), F.lit(null_token)), F.lit(""))
         out.append((token.try_cast(types[name]) if name in types else token).alias(name))
     return rows.select(*keep, *out)
 
 
 def unnest_groups(df: DataFrame, keep: Sequence[str],
                   groups: Sequence[tuple[str, Mapping[str, str], Mapping[str, str]]],
-                  sep: str = LIST_SEPARATOR) -> DataFrame:
+                  sep: str = LIST_SEPARATOR, required: Sequence[str] = ()) -> DataFrame:
     """1NF with independent repeating groups: the positions of each group crossed
     within their own row (items times payments of one order).
 
     Each group is ``(position column, lists, types)``; a row with an empty
-    group keeps one NULL entry for it so that the other groups survive.
+    group keeps one NULL entry for it so that the other groups survive, unless
+    the group's position column is ``required``.
     """
     out = df
     for position, lists, types in groups:
         carry = [c for c in out.columns if c not in lists.values()]
-        out = unnest_parallel(out, carry, lists, types, position=position, sep=sep, outer=True)
+        out = unnest_parallel(out, carry, lists, types, position=position, sep=sep, outer=position not in required)
     cols = [c for c in out.columns]
     return out.select(*[c for c in keep if c in cols],
                       *[c for c in cols if c not in keep])

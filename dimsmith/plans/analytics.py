@@ -113,25 +113,24 @@ def run_monthly_category_contracts(spark: SparkSession, data_dir: str) -> DataFr
 
 def product_ranking(fact: DataFrame, n: int = 5, per: tuple[str, ...] = ("branch_key",),
                     measure: str = "contract_amount") -> DataFrame:
-    """Top ``n`` products by summed ``measure`` within each ``per`` group.
+    """Products ranked ``n`` or better by summed ``measure`` within each ``per`` group.
 
-    Ties on the measure go to the smaller product key, so each group keeps at
-    most ``n`` rows. The per-group limit is applied before the shuffle.
+    Equal totals share a rank, so a tie at the boundary keeps all of its rows.
+    The total is returned as ``contract_total``.
     """
     totals = (fact.where(F.col("product_key").isNotNull())
-              .groupBy(*per, "product_key").agg(F.sum(measure).cast(MONEY_SUM).alias(measure)))
-    w = Window.partitionBy(*per).orderBy(F.col(measure).desc(), F.col("product_key").asc())
-    return totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+              .groupBy(*per, "product_key").agg(F.sum(measure).cast(MONEY_SUM).alias("contract_total")))
+    w = Window.partitionBy(*per).orderBy(F.col("contract_total").desc())
+    return totals.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= n)
 
 
 def run_top_products_per_branch(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The five products with the largest contract amount in each branch."""
     b = WarehouseBuild(spark, data_dir)
     ranked = product_ranking(b.fact().where(F.col("branch_key").isNotNull()), n)
-    return (ranked.join(b.dim_branch().select("branch_key", "branch_name"), "branch_key", "left")
-            .join(b.dim_product().select("product_key", "product_name"), "product_key", "left")
-            .select("branch_key", "branch_name", "rank", "product_key", "product_name",
-                    "contract_amount"))
+    return (ranked.join(b.dim_branch().select("branch_key", "branch_name"), "branch_key")
+            .join(b.dim_product().select("product_key", "product_name"), "product_key")
+            .select("branch_key", "branch_name", "product_key", "product_name", "contract_total", "rank"))
 
 
 def run_event_hash_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +180,7 @@ def drill_across(opportunity_fact: DataFrame, orders: DataFrame) -> DataFrame:
 
 def run_drill_across_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = WarehouseBuild(spark, data_dir).fact()
-    return drill_across(fact, latest_orders(Sources(spark, data_dir).order_sheets))
+    return drill_across(fact, latest_orders(Sources(spark, data_dir).order_sheets, "order_date", "total_amount"))
 
 
 def periodic_snapshot(movements: DataFrame, keys: list[str], day: str, qty: str) -> DataFrame:
@@ -198,7 +197,9 @@ def periodic_snapshot(movements: DataFrame, keys: list[str], day: str, qty: str)
     firsts = monthly.groupBy(*keys).agg(F.min("month").alias("first"))
     spine = firsts.select(*keys, F.explode(F.sequence(
         F.col("first"), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    j = spine.join(monthly, [*keys, "month"], "left")
+    # null-safe, so that stock without a product or place keeps its movements
+    moved = monthly.select(*[F.col(c).alias(f"__{c}") for c in (*keys, "month")], "qty")
+    j = spine.join(moved, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in (*keys, "month")], "left")
     w = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return j.select(*keys, "month", F.sum(F.coalesce("qty", F.lit(0.0))).over(w)
                     .alias("quantity_on_hand"))

@@ -9,11 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from dimsmith.operators.sinks import audited_write, copy_table, refresh_statistics
+from dimsmith.operators.sinks import audited_write, refresh_statistics
+from dimsmith.operators.versioned import VersionedTable
+from dimsmith.plans.warehouse import WarehouseBuild
 from dimsmith.sources.tables import Sources
 from dimsmith.workspace import Warehouse
-from dimsmith.plans.warehouse import WarehouseBuild
 
 log = logging.getLogger(__name__)
 
@@ -81,12 +81,11 @@ def run_refresh_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_statistics(spark, tables)
 
 
-def run_table_backup(spark: SparkSession, data_dir: str, table: str = "fact_opportunity_events"
-                     ) -> DataFrame:
-    """Back up a stored warehouse table as ``<table>_backup``: a physical copy of it now."""
-    build = WarehouseBuild(spark, data_dir)
-    getattr(build, table.replace("fact_opportunity_events", "fact"))()
-    return copy_table(spark, build.wh.path(table), build.wh.path(f"{table}_backup"))
-
-
+def run_table_backup(spark: SparkSession, data_dir: str, table: str = "customers",
+                     store: Warehouse | None = None) -> DataFrame:
+    """Back up a source table as ``<table>_backup`` in ``store``, replacing an older backup.
 
+    The new copy is complete before it takes the place of the old one.
+    """
+    store = store or Warehouse.for_run(spark, "backups")
+    return VersionedTable(spark, store.path(f"{table}_backup")).commit(Sources(spark, data_dir)[table])

@@ -144,8 +144,8 @@ def run_customer_versions_as_of(spark: SparkSession, data_dir: str,
 def run_orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the customer version valid when it was placed."""
     history = run_customer_snapshot_check(spark, data_dir)
-    orders = latest_orders(Sources(spark, data_dir).order_sheets).select(
-        "order_id", "customer_id", "order_date", "total_amount")
+    orders = latest_orders(Sources(spark, data_dir).order_sheets,
+                           "order_id", "customer_id", "order_date", "total_amount")
     j = join_as_of(orders, history.select("customer_id", "version_id", "email", "city",
                                           "valid_from", "valid_to"),
                    "customer_id", "order_date")
@@ -158,5 +158,5 @@ def run_customer_behavior(spark: SparkSession, data_dir: str, more_than: int = 5
     from dimsmith.plans.shop import customer_behavior
 
     customers = replica(_feed(spark, data_dir))
-    orders = latest_orders(Sources(spark, data_dir).order_sheets)
+    orders = latest_orders(Sources(spark, data_dir).order_sheets, "order_id", "customer_id", "total_amount")
     return customer_behavior(customers, orders, more_than)

@@ -97,8 +97,21 @@ def warehouse_checks(build: WarehouseBuild) -> list[Check]:
 
 
 def run_warehouse_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse and report the failures of each of its 31 data tests."""
-    return run_checks(warehouse_checks(WarehouseBuild(spark, data_dir)))
+    """Build the warehouse and report the failures of each of its 31 data tests.
+
+    ``require_passed`` turns the report into a failure status.
+    """
+    checks = warehouse_checks(WarehouseBuild(spark, data_dir))
+    named = spark.createDataFrame([(c.name, c.test, c.model, c.column) for c in checks],
+                                  "check_name string, test string, model string, column_name string")
+    return named.join(run_checks(checks), "check_name")
+
+
+def require_passed(results: DataFrame) -> None:
+    """Raise, and so end a job with a failure status, when any data test in ``results`` failed."""
+    failed = [row["check_name"] for row in results.where(~F.col("passed")).select("check_name").collect()]
+    if failed:
+        raise ValueError(f"{len(failed)} data tests failed: {', '.join(sorted(failed))}")
 
 
 def daily_counts(df: DataFrame, ts: str, start: str, end: str) -> DataFrame:
@@ -115,7 +128,7 @@ def daily_counts(df: DataFrame, ts: str, start: str, end: str) -> DataFrame:
         "day", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
 
 
-def volume_anomalies(df: DataFrame, ts: str, start: str, end: str, sensitivity: float = 3.0,
+def volume_anomalies(df: DataFrame, ts: str, start: str, end: str, sensitivity: float = 0.3,
                      backfill_days: int = 30) -> DataFrame:
     """Days whose row count departs from the mean of the ``backfill_days`` before
     by more than ``sensitivity`` times that mean."""
@@ -129,7 +142,7 @@ def volume_anomalies(df: DataFrame, ts: str, start: str, end: str, sensitivity:
                        > F.lit(sensitivity) * F.col("trailing_mean")).alias("is_anomaly"))
 
 
-def run_volume_anomalies(spark: SparkSession, data_dir: str, sensitivity: float = 3.0,
+def run_volume_anomalies(spark: SparkSession, data_dir: str, sensitivity: float = 0.3,
                          backfill_days: int = 30) -> DataFrame:
     """Daily opportunity-event volume against its trailing 30-day mean."""
     ev = Sources(spark, data_dir).opportunity_events

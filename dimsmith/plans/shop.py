@@ -7,13 +7,13 @@ unnested inside each task, without a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimsmith.functions import date_key, month_label, segment
 from dimsmith.operators.filters import exclude_test_rows, filter_optional, filter_range
 from dimsmith.operators.incremental import latest_by
-from dimsmith.operators.normalize import unnest_parallel
+from dimsmith.operators.normalize import reconcile_derived, unnest_parallel
 from dimsmith.sources.tables import Sources
 
 MONEY_SUM = "decimal(25,2)"
@@ -35,27 +35,30 @@ PAYMENT_LISTS = {
 }
 PAYMENT_TYPES = {"amount": "decimal(15,2)", "payment_date": "date"}
 
-ORDER_SCALARS = ("order_id", "customer_id", "customer_name", "customer_email", "customer_phone",
-                 "address_id", "postal_code", "prefecture_code", "prefecture_name", "city",
-                 "street_address", "order_date", "status", "total_amount", "updated_at",
-                 "shipment_date", "carrier", "tracking_number")
 
+def latest_orders(order_sheets: DataFrame, *columns: str) -> DataFrame:
+    """Each order's version with the greatest ``updated_at``.
 
-# --- building blocks ----------------------------------------------------------
+    Keeps ``columns`` (by default all). They are chosen before the versions are
+    compared, so that the scan and the shuffle carry no others.
+    """
+    wanted = list(columns) or order_sheets.columns
+    read = order_sheets.select(*dict.fromkeys(["order_id", "updated_at", *wanted]))
+    return latest_by(read, ["order_id"], ["updated_at"]).select(*wanted)
 
-def latest_orders(order_sheets: DataFrame) -> DataFrame:
-    """Each order's version with the greatest ``updated_at``; all columns kept."""
-    return latest_by(order_sheets, ["order_id"], ["updated_at"]).select(*order_sheets.columns)
 
+def order_lines(orders: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+    """One row per order and item position (from 1), with typed values.
 
-def order_lines(orders: DataFrame) -> DataFrame:
-    """One row per order and item position (from 1), with typed values."""
-    return unnest_parallel(orders, ["order_id"], ITEM_LISTS, ITEM_TYPES)
+    Columns of the order in ``keep`` are repeated on its lines. Orders without
+    lines give no row unless ``outer``.
+    """
+    return unnest_parallel(orders, ["order_id", *keep], ITEM_LISTS, ITEM_TYPES, outer=outer)
 
 
-def order_payments(orders: DataFrame) -> DataFrame:
-    """One row per order and payment position; orders without payments give none."""
-    return unnest_parallel(orders, ["order_id"], PAYMENT_LISTS, PAYMENT_TYPES)
+def order_payments(orders: DataFrame, outer: bool = False) -> DataFrame:
+    """One row per order and payment position; orders without payments give none unless ``outer``."""
+    return unnest_parallel(orders, ["order_id"], PAYMENT_LISTS, PAYMENT_TYPES, outer=outer)
 
 
 def line_amount(quantity: str = "quantity", unit_price: str = "unit_price"):
@@ -63,8 +66,12 @@ def line_amount(quantity: str = "quantity", unit_price: str = "unit_price"):
     return (F.col(quantity).cast("decimal(10,0)") * F.col(unit_price)).cast(MONEY_SUM)
 
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_orders(Sources(spark, data_dir).order_sheets)
+def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return latest_orders(Sources(spark, data_dir).order_sheets, *columns)
+
+
+def _lines(spark: SparkSession, data_dir: str, *keep: str, outer: bool = False) -> DataFrame:
+    return order_lines(_orders(spark, data_dir, "order_id", *keep, *ITEM_LISTS.values()), *keep, outer=outer)
 
 
 # --- aggregates -----------------------------------------------------------------
@@ -105,16 +112,14 @@ def customer_segment_sales(orders: DataFrame) -> DataFrame:
 
 def new_vs_existing(orders: DataFrame) -> DataFrame:
     """Monthly sales of new customers (in the month of their first order) and existing ones."""
-    o = orders.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "total_amount", F.trunc(F.to_date("order_date"), "month").alias("m"))
-    first = o.groupBy("customer_id").agg(F.min("m").alias("first_m"))
-    j = o.join(first, "customer_id")
-    typ = F.when(F.col("m") == F.col("first_m"), "new").otherwise("existing")
-    return j.groupBy(F.date_format("m", "yyyy-MM").alias("order_month"),
-                     typ.alias("customer_type")).agg(
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum("total_amount").cast(MONEY_SUM).alias("total_sales"))
+    months = orders.where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id", F.trunc(F.to_date("order_date"), "month").alias("m")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("sales"))
+    first = F.min("m").over(Window.partitionBy("customer_id"))
+    typed = months.withColumn("customer_type", F.when(F.col("m") == first, "new").otherwise("existing"))
+    return typed.groupBy(F.date_format("m", "yyyy-MM").alias("order_month"), "customer_type").agg(
+        F.count(F.lit(1)).alias("customer_count"), F.sum("orders").cast("long").alias("order_count"),
+        F.sum("sales").cast(MONEY_SUM).alias("total_sales"))
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -124,12 +129,13 @@ def order_totals(lines: DataFrame) -> DataFrame:
         F.sum(line_amount()).cast(MONEY_SUM).alias("computed_total"))
 
 
-def product_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per product: lines, units ordered, units on shipped or delivered orders, sales."""
-    status = orders.select("order_id", "status")
-    j = lines.where(F.col("product_id").isNotNull()).join(status, "order_id", "left")
+def product_totals(lines: DataFrame) -> DataFrame:
+    """Per product: lines, units ordered, units on shipped or delivered orders, sales.
+
+    ``lines`` carry the ``status`` of their order.
+    """
     shipped = F.col("status").isin("shipped", "delivered")
-    return j.groupBy("product_id").agg(
+    return lines.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("long").alias("units_ordered"),
         F.coalesce(F.sum(F.when(shipped, F.col("quantity"))), F.lit(0)).cast("long")
@@ -150,28 +156,29 @@ def customer_behavior(customers: DataFrame, orders: DataFrame, more_than: int =
             .orderBy(F.col("total_spent").desc(), F.col("customer_id").asc()))
 
 
-def payment_outcomes(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per order: attempts, failures, amount paid, and the latest payment's status."""
+def payment_outcomes(payments: DataFrame) -> DataFrame:
+    """Per order: attempts, failures, amount paid, and the latest payment's status.
+
+    An order without payments has one row without a ``position``.
+    """
     p = payments.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("attempts"),
+        F.count("position").alias("attempts"),
         F.count_if(F.col("payment_status") == "failed").alias("failures"),
         F.sum(F.when(F.col("payment_status") == "paid", F.col("amount"))).alias("paid"),
         F.max_by("payment_status", F.struct("payment_date", "position")).alias("latest_status"))
-    j = orders.select("order_id").join(p, "order_id", "left")
-    return j.select(
-        "order_id", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
-        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"),
+    return p.select(
+        "order_id", F.col("attempts").cast("long").alias("attempts"), F.col("failures").cast("long").alias("failures"),
         F.coalesce("paid", F.lit(0)).cast(MONEY_SUM).alias("amount_paid"), "latest_status")
 
 
-def fact_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Transaction fact per order line with the order's customer, date key and line total."""
-    o = orders.select("order_id", "customer_id", "status",
-                      date_key("order_date").alias("order_date_key"))
-    j = lines.join(o, "order_id", "inner")
-    return j.select("order_id", "position", F.col("order_detail_id").alias("order_item_id"),
-                    "customer_id", "product_id", "order_date_key", "quantity", "unit_price",
-                    line_amount().alias("total_amount"), "status")
+def fact_order_lines(lines: DataFrame) -> DataFrame:
+    """Transaction fact per order line with the order's customer, date key and line total.
+
+    ``lines`` carry ``customer_id``, ``order_date`` and ``status`` of their order.
+    """
+    return lines.select("order_id", "position", F.col("order_detail_id").alias("order_item_id"),
+                        "customer_id", "product_id", date_key("order_date").alias("order_date_key"),
+                        "quantity", "unit_price", line_amount().alias("total_amount"), "status")
 
 
 MILESTONES = ("confirmed", "shipped", "delivered")
@@ -198,55 +205,53 @@ def order_process_snapshot(order_sheets: DataFrame) -> DataFrame:
 
 def run_daily_order_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and their total per calendar day (latest version of every order)."""
-    return daily_sales(_orders(spark, data_dir))
+    return daily_sales(_orders(spark, data_dir, "order_date", "total_amount"))
 
 
 def run_monthly_order_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total of order amounts per yyyy-MM month."""
-    return monthly_sales(_orders(spark, data_dir))
+    return monthly_sales(_orders(spark, data_dir, "order_date", "total_amount"))
 
 
 def run_daily_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_customer_orders(_orders(spark, data_dir))
+    return daily_customer_orders(_orders(spark, data_dir, "order_date", "customer_id", "total_amount", "updated_at"))
 
 
 def run_customer_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_segment_sales(_orders(spark, data_dir))
+    return customer_segment_sales(_orders(spark, data_dir, "customer_id", "total_amount"))
 
 
 def run_new_vs_existing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return new_vs_existing(_orders(spark, data_dir))
+    return new_vs_existing(_orders(spark, data_dir, "customer_id", "order_date", "total_amount"))
 
 
 def run_unnest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """First normal form of the item group: one row per order line of each latest version."""
-    return order_lines(_orders(spark, data_dir))
+    return _lines(spark, data_dir)
 
 
 def run_order_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = order_lines(_orders(spark, data_dir))
+    lines = _lines(spark, data_dir)
     return lines.select("order_id", "position", "quantity", "unit_price",
                         line_amount().alias("line_amount"))
 
 
 def run_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_totals(order_lines(_orders(spark, data_dir)))
+    return order_totals(_lines(spark, data_dir))
 
 
 def run_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _orders(spark, data_dir)
-    return product_totals(order_lines(orders), orders)
+    return product_totals(_lines(spark, data_dir, "status"))
 
 
 def run_order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _orders(spark, data_dir).select("order_id", "total_amount",
-                                           segment("total_amount").alias("segment"))
+    return _orders(spark, data_dir, "order_id", "total_amount").withColumn("segment", segment("total_amount"))
 
 
 def run_orders_in_range(spark: SparkSession, data_dir: str, start_date: str = "2024-01-01",
                         end_date: str = "2024-12-31", min_order_amount: int = 5000) -> DataFrame:
     """Orders placed from ``start_date`` to ``end_date`` with at least ``min_order_amount``."""
-    kept = filter_range(_orders(spark, data_dir), "order_date", start_date, end_date,
+    kept = filter_range(_orders(spark, data_dir, "order_id", "customer_id", "order_date", "total_amount"), "order_date", start_date, end_date,
                         "total_amount", min_order_amount)
     return kept.select("order_id", "customer_id", "order_date", "total_amount")
 
@@ -255,19 +260,19 @@ def run_optional_filter_orders(spark: SparkSession, data_dir: str, predicates=(
         ("customer_id", "=", None), ("order_date", ">=", "2025-01-01 00:00:00"),
         ("status", "=", "delivered"))) -> DataFrame:
     """Orders filtered by the given optional predicates."""
-    kept = filter_optional(_orders(spark, data_dir), predicates)
-    return kept.select("order_id", "customer_id", "order_date", "status", "total_amount")
+    shown = ["order_id", "customer_id", "order_date", "status", "total_amount"]
+    read = dict.fromkeys([*shown, *(predicate[0] for predicate in predicates)])
+    return filter_optional(_orders(spark, data_dir, *read), predicates).select(*shown)
 
 
 def run_exclude_test_orders(spark: SparkSession, data_dir: str,
                             include_test_orders: bool = False) -> DataFrame:
-    kept = exclude_test_rows(_orders(spark, data_dir), "customer_id", include_test_orders)
+    kept = exclude_test_rows(_orders(spark, data_dir, "order_id", "customer_id", "order_date", "total_amount"), "customer_id", include_test_orders)
     return kept.select("order_id", "customer_id", "order_date", "total_amount")
 
 
 def run_fact_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _orders(spark, data_dir)
-    return fact_order_lines(order_lines(orders), orders)
+    return fact_order_lines(_lines(spark, data_dir, "customer_id", "order_date", "status"))
 
 
 def run_order_process_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,30 +280,27 @@ def run_order_process_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_payment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _orders(spark, data_dir)
-    return payment_outcomes(orders, order_payments(orders))
+    return payment_outcomes(order_payments(_orders(spark, data_dir, "order_id", *PAYMENT_LISTS.values()), outer=True))
 
 
-def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def reconcile_order_totals(lines: DataFrame) -> DataFrame:
     """Orders whose stored total differs from the sum of their lines.
 
     The computed total is NULL when any line lacks a factor; a NULL on one
-    side only counts as a difference.
+    side only counts as a difference. ``lines`` carry the order's
+    ``total_amount``; an order without lines has one row of NULLs.
     """
-    per = lines.groupBy("order_id").agg(
+    per = lines.groupBy("order_id", "total_amount").agg(
         F.sum(line_amount()).alias("s"),
         F.count_if(F.col("quantity").isNull() | F.col("unit_price").isNull()).alias("bad"))
-    per = per.select("order_id", F.when(F.col("bad") == 0, F.col("s")).cast(MONEY_SUM)
-                     .alias("computed_total"))
-    j = orders.select("order_id", "total_amount").join(per, "order_id", "left")
-    return j.where(~F.col("total_amount").eqNullSafe(F.col("computed_total"))).select(
+    per = per.withColumn("computed_total", F.when(F.col("bad") == 0, F.col("s")).cast(MONEY_SUM))
+    return reconcile_derived(per, "total_amount", "computed_total").select(
         "order_id", "total_amount", "computed_total",
         (F.col("total_amount") - F.col("computed_total")).cast("decimal(26,2)").alias("difference"))
 
 
 def run_reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = _orders(spark, data_dir)
-    return reconcile_order_totals(orders, order_lines(orders))
+    return reconcile_order_totals(_lines(spark, data_dir, "total_amount", outer=True))
 
 
 def apply_order_retention(spark: SparkSession, data_dir: str, as_of: str = "2025-07-01 00:00:00",

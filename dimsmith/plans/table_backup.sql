@@ -1,98 +1,2 @@
--- The backup holds exactly the rows of the stored opportunity fact.
-WITH d_sp AS (
-WITH s AS (
-  SELECT trim(sales_person_id, ' ') AS sales_person_id, trim(sales_person_name, ' ') AS sales_person_name,
-         trim(phone_number, ' ') AS phone_number, lower(trim(email, ' ')) AS email,
-         trim(manager_id, ' ') AS manager_id
-  FROM sales_persons)
-SELECT CAST(row_number() OVER (ORDER BY sales_person_id NULLS FIRST, sales_person_name NULLS FIRST,
-         phone_number NULLS FIRST, email NULLS FIRST, manager_id NULLS FIRST) AS BIGINT) AS sales_person_key,
-       sales_person_id, sales_person_name, phone_number, email, manager_id
-FROM s
-),
-d_cu AS (
-WITH c AS (
-  SELECT trim(customer_id, ' ') AS customer_id, trim(customer_name, ' ') AS customer_name,
-         trim(account_name, ' ') AS account_name, trim(phone_number, ' ') AS phone_number,
-         lower(trim(email, ' ')) AS email, trim(representative_name, ' ') AS representative_name,
-         trim(channel_id, ' ') AS channel_id, trim(manager_name, ' ') AS manager_name
-  FROM customers),
-ch AS (SELECT trim(channel_id, ' ') AS channel_id, trim(channel_name, ' ') AS channel_name FROM channels),
-j AS (SELECT c.*, ch.channel_name FROM c LEFT JOIN ch ON c.channel_id = ch.channel_id),
-r AS (
-  SELECT j.*, CASE WHEN channel_id IS NULL THEN NULL
-                   ELSE CAST(dense_rank() OVER (ORDER BY channel_id NULLS FIRST) AS BIGINT) END AS channel_key
-  FROM j)
-SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_name NULLS FIRST,
-         account_name NULLS FIRST, phone_number NULLS FIRST, email NULLS FIRST,
-         representative_name NULLS FIRST, channel_id NULLS FIRST, manager_name NULLS FIRST,
-         channel_name NULLS FIRST, channel_key NULLS FIRST) AS BIGINT) AS customer_key,
-       customer_id, customer_name, account_name, phone_number, email, representative_name,
-       channel_key, channel_name, manager_name
-FROM r
-),
-d_pr AS (
-WITH p AS (
-  SELECT CAST(product_id AS BIGINT) AS product_id, trim(product_name, ' ') AS product_name,
-         CAST(category_id AS BIGINT) AS category_id, CAST(service_id AS BIGINT) AS service_id
-  FROM products),
-c AS (SELECT CAST(category_id AS BIGINT) AS category_id, trim(category_name, ' ') AS category_name FROM categories),
-s AS (SELECT CAST(service_id AS BIGINT) AS service_id, trim(service_name, ' ') AS service_name FROM services),
-j AS (SELECT p.*, c.category_name, s.service_name FROM p
-      LEFT JOIN c ON p.category_id = c.category_id LEFT JOIN s ON p.service_id = s.service_id)
-SELECT CAST(row_number() OVER (ORDER BY product_id NULLS FIRST, product_name NULLS FIRST,
-         category_id NULLS FIRST, service_id NULLS FIRST, category_name NULLS FIRST,
-         service_name NULLS FIRST) AS BIGINT) AS product_key,
-       product_id, product_name, category_id AS category_key, category_name,
-       service_id AS service_key, service_name
-FROM j
-),
-d_br AS (
-WITH b AS (
-  SELECT trim(branch_id, ' ') AS branch_id, trim(branch_name, ' ') AS branch_name,
-         trim(region_id, ' ') AS region_id FROM branches),
-rg AS (SELECT trim(region_id, ' ') AS region_id, trim(region_name, ' ') AS region_name FROM regions),
-j AS (SELECT b.*, rg.region_name FROM b LEFT JOIN rg ON b.region_id = rg.region_id),
-r AS (
-  SELECT j.*, CASE WHEN region_id IS NULL THEN NULL
-                   ELSE CAST(dense_rank() OVER (ORDER BY region_id NULLS FIRST) AS BIGINT) END AS region_key
-  FROM j)
-SELECT CAST(row_number() OVER (ORDER BY branch_id NULLS FIRST, branch_name NULLS FIRST,
-         region_id NULLS FIRST, region_name NULLS FIRST, region_key NULLS FIRST) AS BIGINT) AS branch_key,
-       branch_id, branch_name, region_key, region_name
-FROM r
-),
-d_st AS (
-WITH s AS (SELECT trim(stage_id, ' ') AS stage_id, trim(stage_name, ' ') AS stage_name,
-                  CAST(stage_order AS INTEGER) AS stage_order FROM stages)
-SELECT CAST(row_number() OVER (ORDER BY stage_order NULLS FIRST, stage_id NULLS FIRST,
-         stage_name NULLS FIRST) AS BIGINT) AS stage_key, stage_id, stage_name, stage_order
-FROM s
-),
-ev AS (
-SELECT trim(event_id, ' ') AS event_id, trim(sales_person_id, ' ') AS sales_person_id,
-       trim(customer_id, ' ') AS customer_id, trim(product_id, ' ') AS product_id,
-       trim(branch_id, ' ') AS branch_id, event_timestamp, trim(stage_id, ' ') AS stage_id,
-       coalesce(expected_amount, 0)::DECIMAL(15,2) AS expected_amount,
-       coalesce(contract_amount, 0)::DECIMAL(15,2) AS contract_amount
-FROM opportunity_events
-),
-ev_coded AS (
-SELECT *, CASE WHEN regexp_full_match(rest, '[+-]?[0-9]+') THEN TRY_CAST(rest AS BIGINT) END AS product_no
-FROM (SELECT *, CASE WHEN starts_with(product_id, 'PROD') THEN substr(product_id, 5) ELSE product_id END AS rest
-      FROM ev) x
-),
-fact AS (
-SELECT ev.event_id, d_sp.sales_person_key, d_cu.customer_key, d_pr.product_key,
-       d_br.branch_key, d_st.stage_key,
-       CAST(year(ev.event_timestamp) * 10000 + month(ev.event_timestamp) * 100
-            + day(ev.event_timestamp) AS BIGINT) AS date_key,
-       ev.event_timestamp, ev.expected_amount, ev.contract_amount
-FROM ev_coded ev
-LEFT JOIN d_sp ON ev.sales_person_id = d_sp.sales_person_id
-LEFT JOIN d_cu ON ev.customer_id = d_cu.customer_id
-LEFT JOIN d_pr ON ev.product_no = d_pr.product_id
-LEFT JOIN d_br ON ev.branch_id = d_br.branch_id
-LEFT JOIN d_st ON ev.stage_id = d_st.stage_id
-)
-SELECT * FROM fact
+-- A copy holds the rows of its source.
+SELECT * FROM customers

@@ -5,5 +5,5 @@ j AS (SELECT d.day, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count FROM d LEFT JO
 t AS (SELECT day, row_count,
              avg(row_count) OVER (ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS trailing_mean,
              count(row_count) OVER (ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS k FROM j)
-SELECT day, row_count, trailing_mean, abs(row_count - trailing_mean) > 3.0 * trailing_mean AS is_anomaly
+SELECT day, row_count, trailing_mean, abs(row_count - trailing_mean) > 0.3 * trailing_mean AS is_anomaly
 FROM t WHERE k = 30

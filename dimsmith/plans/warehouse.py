@@ -30,6 +30,7 @@ from dimsmith.operators.cleanse import stage
 from dimsmith.operators.filters import since_year
 from dimsmith.operators.joins import flatten_lookups, resolve_key
 from dimsmith.operators.keys import attribute_key, sequence_key
+from dimsmith.operators.sinks import publish_view
 from dimsmith.sources.calendar import date_spine
 from dimsmith.sources.calendar import dim_date as _dim_date
 from dimsmith.sources.tables import Sources
@@ -373,12 +374,13 @@ def run_mart_yoy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return WarehouseBuild(spark, data_dir).mart_yoy_comparison()
 
 
+STAGED_VIEWS = ("sales_persons", "customers", "channels", "regions", "branches", "stages",
+                "opportunity_events", "products", "categories", "services")
+
+
 def run_warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every model and report each stored table's row count."""
-    built = WarehouseBuild(spark, data_dir).build_all()
-    counts = None
-    for name, df in built.items():
-        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    """Publish the staged sources as views, rebuild every model and return the stored fact."""
+    build = WarehouseBuild(spark, data_dir)
+    for name in STAGED_VIEWS:
+        publish_view(build.staged(name), f"stg_{name}")
+    return build.build_all()["fact_opportunity_events"]

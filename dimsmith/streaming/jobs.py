@@ -15,10 +15,12 @@ from dimsmith.sources.tables import SOURCE_SCHEMAS
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: T.StructType,
-               files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files that land under ``inbox``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true").parquet(inbox))
+               files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that land under ``inbox``, all new ones at a time by default."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(inbox)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -28,7 +30,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def start_event_ingest(spark: SparkSession, inbox: str, target: str, checkpoint: str,
-                       available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+                       available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Stage arriving opportunity-event files into ``target``, exactly once per row.
 
     Each micro-batch is written to its own folder named by batch id, replacing
@@ -47,7 +49,7 @@ def start_event_ingest(spark: SparkSession, inbox: str, target: str, checkpoint:
 
 
 def start_order_upserts(spark: SparkSession, inbox: str, table: VersionedTable, checkpoint: str,
-                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each order's latest exported version from an arriving order export.
 
     A micro-batch is merged with the current table by keeping, per order, the
@@ -68,7 +70,7 @@ def start_order_upserts(spark: SparkSession, inbox: str, table: VersionedTable,
 
 def start_customer_changes(spark: SparkSession, inbox: str, table: VersionedTable,
                            checkpoint: str, available_now: bool = True,
-                           files_per_trigger: int = 1) -> StreamingQuery:
+                           files_per_trigger: int | None = None) -> StreamingQuery:
     """Apply arriving customer changes to the replica's state (deletes kept as tombstones)."""
     stream = read_inbox(spark, inbox, SOURCE_SCHEMAS["customer_profiles"], files_per_trigger)
 
@@ -92,7 +94,7 @@ def daily_totals_stream(events: DataFrame, ts: str = "event_timestamp",
     """Tumbling one-day totals of an event stream; rows up to ``delay`` late still count.
 
     Days are calendar days of the zone-less event time, whatever the session
-    time zone. Returns ``day``, ``event_count``, ``expected_amount`` and
+    time zone. Returns ``event_day``, ``event_count``, ``expected_amount`` and
     ``contract_amount``.
     """
     timed = events.where(F.col(ts).isNotNull()).withColumn("__t", _instant(ts))
@@ -102,33 +104,28 @@ def daily_totals_stream(events: DataFrame, ts: str = "event_timestamp",
               F.sum("expected_amount").alias("expected_amount"),
               F.sum("contract_amount").alias("contract_amount")))
     day = F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-    return g.select(day.alias("day"), F.col("event_count").cast("long"),
+    return g.select(day.alias("event_day"), F.col("event_count").cast("long"),
                     F.col("expected_amount").cast("decimal(25,2)").alias("expected_amount"),
                     F.col("contract_amount").cast("decimal(25,2)").alias("contract_amount"))
 
 
-def start_daily_event_totals(spark: SparkSession, inbox: str, table: VersionedTable,
+def start_daily_event_totals(spark: SparkSession, inbox: str, target: str,
                              checkpoint: str, delay: str = "46 days",
                              available_now: bool = True,
-                             files_per_trigger: int = 1) -> StreamingQuery:
-    """Maintain daily event totals from arriving event files.
+                             files_per_trigger: int | None = None) -> StreamingQuery:
+    """Add each event day's totals to ``target`` once, after the day has closed.
 
-    Update mode emits each changed day per micro-batch; the batch upserts
-    those days into the stored table, so the table is complete at every
-    commit and a replayed batch writes the same values again.
+    A day closes when the latest event is ``delay`` past its end. Each
+    micro-batch writes a folder of its own, which a replay of it replaces, so
+    a stored day is never repeated or revised.
     """
     stream = stage(read_inbox(spark, inbox, SOURCE_SCHEMAS["opportunity_events"],
                               files_per_trigger), "opportunity_events")
-    totals = daily_totals_stream(stream, delay=delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.current()
-        if current is None:
-            table.commit(batch)
-            return
-        kept = current.join(batch.select("day"), "day", "left_anti")
-        table.commit(kept.unionByName(batch))
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+
+    writer = (daily_totals_stream(stream, delay=delay).writeStream.outputMode("append")
+              .foreachBatch(write).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)

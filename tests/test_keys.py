@@ -1,7 +1,8 @@
-"""Surrogate keys: gap-free sequences in both the single-task and the spread form."""
+"""Surrogate keys: gap-free sequences whatever the partitioning."""
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dimsmith.operators.keys import attribute_key, extend_sequence, sequence_key
@@ -14,10 +15,16 @@ def _rows(n_hot: int = 300):
     return rows
 
 
-def test_spread_form_equals_single_task_form(spark):
+def numbered_in_one_task(df, name):
+    """Expected keys: all rows numbered by one window in the order of their columns."""
+    number = F.row_number().over(Window.orderBy(*df.columns)).cast("long").alias(name)
+    return df.select(number, *df.columns)
+
+
+def test_sequence_equals_one_window_over_all_rows(spark):
     df = spark.createDataFrame(_rows(), "id string, v string").repartition(5)
-    small = sequence_key(df, ["id"], "k")
-    spread = sequence_key(df, ["id"], "k", single_task_max_rows=10)
+    small = numbered_in_one_task(df, "k")
+    spread = sequence_key(df, ["id"], "k")
     a = sorted(tuple(r) for r in small.collect())
     b = sorted(tuple(r) for r in spread.collect())
     assert a == b
@@ -33,10 +40,8 @@ def test_keys_follow_code_point_order_with_nulls_first(spark):
 
 def test_keys_ignore_input_partitioning(spark):
     df = spark.createDataFrame(_rows(50), "id string, v string")
-    one = sorted(tuple(r) for r in sequence_key(df.coalesce(1), ["id"], "k",
-                                                single_task_max_rows=10).collect())
-    many = sorted(tuple(r) for r in sequence_key(df.repartition(7), ["id"], "k",
-                                                 single_task_max_rows=10).collect())
+    one = sorted(tuple(r) for r in sequence_key(df.coalesce(1), ["id"], "k").collect())
+    many = sorted(tuple(r) for r in sequence_key(df.repartition(7), ["id"], "k").collect())
     assert one == many
 
 
@@ -55,14 +60,14 @@ def test_extend_sequence_keeps_old_keys(spark):
     assert F is not None
 
 
-def test_customer_dimension_keys_agree_between_forms(spark):
+def test_customer_keys_follow_id_order(spark):
     from dimsmith.operators.cleanse import stage
     from dimsmith.sources.tables import Sources
     from tests.conftest import data_dir
 
     cust = stage(Sources(spark, data_dir("odd")).customers, "customers")
-    small = sequence_key(cust, ["customer_id"], "customer_key")
-    spread = sequence_key(cust, ["customer_id"], "customer_key", single_task_max_rows=50)
+    small = numbered_in_one_task(cust, "customer_key")
+    spread = sequence_key(cust, ["customer_id"], "customer_key")
     def order(r):
         return tuple((x is None, str(x)) for x in r)
 

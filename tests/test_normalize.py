@@ -99,3 +99,15 @@ def test_third_normal_form_rejoins_without_loss(spark):
                         ("payments", "payment_id"), ("shipments", "order_id")):
         t = wh.read(entity)
         assert t.count() == t.select(key).distinct().count(), entity
+
+
+def test_list_elements_are_trimmed_and_empty_ones_are_null(spark):
+    df = spark.createDataFrame([("O1", " a ,b ,,NULL ")], "order_id string, items string")
+    got = [tuple(r) for r in unnest_parallel(df, ["order_id"], {"item": "items"}).collect()]
+    assert got == [("O1", 1, "a"), ("O1", 2, "b"), ("O1", 3, None), ("O1", 4, None)]
+
+
+def test_required_group_gives_no_row_when_empty(spark):
+    df = spark.createDataFrame([("O1", None, "p"), ("O2", "a,b", None)], "order_id string, items string, paid string")
+    got = unnest_groups(df, ["order_id"], [("i", {"item": "items"}, {}), ("p", {"payment": "paid"}, {})], required=["i"])
+    assert sorted((r.order_id, r.i, r.payment) for r in got.collect()) == [("O2", 1, None), ("O2", 2, None)]

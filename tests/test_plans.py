@@ -52,3 +52,15 @@ def test_salted_fact_equals_plain_fact(spark):
         return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
     assert rows(plain.fact_frame()) == rows(salted.fact_frame())
+
+
+def test_daily_sales_reads_four_columns(spark):
+    plan = _plan(shop.run_daily_order_sales(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 1
+    columns = plan.split("ReadSchema: struct<")[1].split(">")[0].replace("decimal(15,2)", "decimal")
+    assert sorted(c.split(":")[0] for c in columns.split(",")) == ["order_date", "order_id", "total_amount", "updated_at"]
+
+
+def test_order_line_fact_scans_the_export_once(spark):
+    plan = _plan(shop.run_fact_order_lines(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -67,15 +67,17 @@ def test_customer_changes_in_any_order(spark):
     assert _rows(visible(table.current())) == _rows(replica(src))
 
 
-def test_daily_totals_equal_batch_totals(spark):
+def test_closed_days_are_stored_once(spark):
     src = Sources(spark, data_dir("sf0.001")).opportunity_events
     wh = Warehouse.for_run(spark, "test_stream_totals")
-    table = VersionedTable(spark, wh.path("totals"))
     _land(src, "event_timestamp", wh.path("inbox"), [0, 1, 2])
-    jobs.start_daily_event_totals(spark, wh.path("inbox"), table, wh.path("ckpt")).awaitTermination()
+    for _ in range(2):
+        jobs.start_daily_event_totals(spark, wh.path("inbox"), wh.path("totals"), wh.path("ckpt")).awaitTermination()
     staged = stage(src, "opportunity_events").where(F.col("event_timestamp").isNotNull())
-    batch = staged.groupBy(F.to_date("event_timestamp").alias("day")).agg(
+    latest = staged.agg(F.max("event_timestamp")).first()[0]
+    batch = staged.groupBy(F.to_date("event_timestamp").alias("event_day")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.sum("expected_amount").cast("decimal(25,2)").alias("expected_amount"),
         F.sum("contract_amount").cast("decimal(25,2)").alias("contract_amount"))
-    assert _rows(table.current().select(*batch.columns)) == _rows(batch)
+    closed = batch.where(F.date_add("event_day", 47).cast("timestamp_ntz") <= F.lit(latest).cast("timestamp_ntz"))
+    assert _rows(spark.read.parquet(wh.path("totals")).select(*batch.columns)) == _rows(closed)
