@@ -23,6 +23,15 @@ def test_each_check_kind_fails_on_damaged_rows(spark):
                    "not_null_dim_v": (0, True), "relationships_fact_k": (1, False)}
 
 
+def test_relationship_counts_every_row_of_a_repeated_orphan(spark):
+    child = spark.createDataFrame([(7,)] * 5 + [(1,), (1,), (None,)], "k long")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "k long")
+    checks = [Check("relationships", "all", "k", child, parent, "k"),
+              Check("relationships", "none", "k", child.where("k > 9"), parent, "k")]
+    assert {r.check_name: r.failures for r in run_checks(checks).collect()} == {
+        "relationships_all_k": 5, "relationships_none_k": 0}
+
+
 def test_gates(spark):
     with pytest.raises(ValueError, match="empty"):
         check_not_empty(spark.range(0), "nothing")
