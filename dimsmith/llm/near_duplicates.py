@@ -8,6 +8,11 @@ candidates for each other; where many do, the prefix is lengthened until the
 region is small. Candidates are then compared on their full shingle sets, and
 the confirmed links are closed to groups.
 
+The forest finds most links cheaply, but not all of them where very many
+documents are alike. A second, exact search therefore looks for links between
+different groups. Two sets that are similar enough share some of their rarest
+shingles, whatever order defines "rare", so only documents that do are compared.
+
 Documents with equal sets are folded into one before the search, so copies cost
 nothing however many there are.
 """
@@ -30,6 +35,13 @@ from dimsmith.workspace import Warehouse
 
 #: Bits of the filter that picks the documents of candidate pairs: 16 per pair, within these bounds (32 MB).
 FILTER_BITS = (1 << 15, 1 << 28)
+#: Rare shingles that two documents must share to be compared in the exact search.
+MATCHES = 3
+#: One document in so many is read to estimate how common shingles are, in a table of 2^LEVEL_BITS slots.
+SAMPLE = 16
+LEVEL_BITS = 22
+#: Comparisons of one shingle's documents that a task makes before they are spread over several.
+SHARE_OF_WORK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -80,8 +92,36 @@ def _signatures(sets: list[np.ndarray], hashes: int) -> np.ndarray:
     return out
 
 
+def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """How common shingles are, on a logarithmic scale, by the leading bits of their hash.
+
+    This is an estimate from some documents. It only sets the order in which
+    shingles count as rare; any order finds the same links.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, 0):
+            found = np.concatenate(_shingle_sets(utf8(batch.column(0)), words))
+            slots, counts = np.unique(found >> np.uint64(64 - LEVEL_BITS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["slot", "n"])
+
+    some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
+    common = some.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).filter("n > 1").toArrow()
+    levels = np.zeros(1 << LEVEL_BITS, dtype=np.uint8)
+    levels[common["slot"].to_numpy()] = np.log2(common["n"].to_numpy())
+    return levels
+
+
+def _rarest(found: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """So many of the rarest shingles that any similar set shares ``MATCHES`` of them, or all that it must share."""
+    shared = -(-len(found) * percent // 100)
+    order = np.argsort(levels[found >> np.uint64(64 - LEVEL_BITS)], kind="stable")
+    return found[order[:len(found) - shared + MATCHES]]
+
+
 def sign_documents(docs: DataFrame, forest: Forest) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``signature``."""
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``signature`` and the ``rarest`` shingles."""
+    shared = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, forest.words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1):
@@ -91,10 +131,11 @@ def sign_documents(docs: DataFrame, forest: Forest) -> DataFrame:
                 pa.array([len(found) for found in sets], pa.int64()),
                 pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
                 pa.array([row.tobytes() for row in _signatures(sets, forest.hashes)], pa.binary()),
-            ], names=["doc_id", "n_shingles", "set_key", "signature"])
+                pa.array([_rarest(found, shared.value, forest.percent).view(np.int64) for found in sets], pa.list_(pa.int64())),
+            ], names=["doc_id", "n_shingles", "set_key", "signature", "rarest"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary"))
+            .mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary, rarest array<long>"))
 
 
 def _regions(labels: np.ndarray, prefix: int, most: int) -> Iterator[tuple[int, int]]:
@@ -230,6 +271,36 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return sizes.filter(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
+def pairs_across_groups(members: DataFrame, percent: int, store: Warehouse) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different groups that may reach the similarity, by their rarest shingles.
+
+    ``members`` has ``doc_id``, ``n_shingles``, ``component`` and ``rarest``. A
+    shingle of one group only is left out before its documents meet. Of the
+    others, the documents outside the shingle's largest group are compared with
+    all, and the work on a common shingle is spread over several tasks.
+    """
+    rows = members.select("doc_id", "n_shingles", "component", F.explode("rarest").alias("shingle"))
+    across = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .filter("low < high").select("shingle"))
+    rows = store.write(rows.join(store.write(across, "shared-shingles"), "shingle", "left_semi"), "postings")
+    sizes = (rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+             .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most")))
+    shares = F.expr(f"cast(1 + (all - most) * all div {SHARE_OF_WORK} as int)")
+    rows = rows.join(sizes.select("shingle", "largest", shares.alias("shares")), "shingle")
+    few = rows.filter("component != largest").withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares").cast("int")).alias("x")
+    every = rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("y")
+    larger, smaller = F.greatest("x.n_shingles", "y.n_shingles"), F.least("x.n_shingles", "y.n_shingles")
+    met = few.join(every, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.share") == F.col("y.share"))
+                   & (F.col("x.component") != F.col("y.component")) & (smaller * 100 >= larger * percent)
+                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id"))))
+    # of the shingles they must share, so many at most are not among the rarest of either
+    shared = F.ceil(larger * percent / 100)
+    common = F.greatest(F.lit(0), shared - MATCHES)
+    needed = F.greatest(F.least(F.lit(MATCHES), shared), F.ceil((larger + smaller) * percent / (100 + percent)) - common)
+    return (met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"), needed.alias("needed"))
+            .groupBy("a", "b").agg(F.count("*").alias("n"), F.first("needed").alias("needed")).filter("n >= needed").select("a", "b"))
+
+
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -249,7 +320,16 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     pairs = store.write(candidate_pairs(classes, forest), "pairs")
     sets = store.write(shingle_sets(docs, forest.words, pairs), "sets").dropDuplicates(["doc_id"])
     links = confirmed_links(pairs, sets, forest.percent)
-    groups = connected_components(links, "a", "b", store)
+    groups = store.write(connected_components(links, "a", "b", store), "first-groups")
+    members = (signed.join(classes.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
+               .join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+               .select("doc_id", "n_shingles", "rarest", F.coalesce("component", "doc_id").alias("component")))
+    rest = Warehouse.for_run(spark, "near-duplicates")
+    pairs = rest.write(pairs_across_groups(rest.write(members, "members"), forest.percent, rest), "pairs")
+    if not pairs.isEmpty():
+        sets = rest.write(shingle_sets(docs, forest.words, pairs), "sets").dropDuplicates(["doc_id"])
+        links = confirmed_links(pairs, sets, forest.percent).union(groups.select("vertex", "component"))
+        groups = connected_components(links, "a", "b", rest)
     named = (classes.select("set_key", F.col("doc_id").alias("vertex")).join(groups, "vertex", "left")
              .select("set_key", F.coalesce("component", "vertex").alias("component")))
     found = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), F.col("doc_id"))

@@ -68,6 +68,17 @@ def test_near_duplicates_equal_all_pairs(spark, words, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_among_many_texts_just_below_the_limit(spark):
+    """All texts share 410 of 452 words, a similarity of 0.830; only 20 pairs share 6 more and reach 0.852."""
+    common = [f"c{i}" for i in range(410)]
+    texts = []
+    for i in range(800):
+        own = [f"p{i // 2}-{k}" if i < 40 and k < 6 else f"t{i}-{k}" for k in range(42)]
+        texts.append(" ".join(common + own))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, texts), Forest(words=1, percent=85)).collect()}
+    assert got == {i: i - i % 2 if i < 40 else i for i in range(800)}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, []).limit(0)).count() == 0
 
