@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode a corpus.
 
 Each stage takes what the one before it kept, reads only whole texts and returns
-the columns of ``documents``; the last returns token ids.
+the columns of ``documents``; the last returns token ids and the position of each
+document in the mix.
 """
 
 from __future__ import annotations
@@ -42,8 +43,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, packed as little-endian 32-bit integers, with their number."""
-    tokens = encode_texts(docs, read_vocabulary())
+    """Token ids of every document, packed as little-endian 32-bit integers, with their number and ``position``.
+
+    ``docs`` is a stored table. Its files are read in any order, so the order in
+    which its rows were written is kept as ``position``: the numbers of the part
+    and of the file within it, and the row in that file.
+    """
+    name = F.col("_metadata.file_name")
+    position = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).cast("long").alias("part"),
+                        F.regexp_extract(name, r"-c(\d+)\.", 1).try_cast("long").alias("file"),
+                        F.col("_metadata.row_index").alias("row"))
+    tokens = encode_texts(docs.select("doc_id", "text", position.alias("position")), read_vocabulary(), keep=("position",))
     return tokens.withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
 
 

@@ -150,8 +150,8 @@ def _from_file(data: bytes, pattern: str) -> BytePairs:
                      pattern)
 
 
-def encode_texts(docs: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> DataFrame:
-    """``doc_id`` and ``tokens``: the token ids of the whole text, as little-endian 32-bit integers.
+def encode_texts(docs: DataFrame, vocabulary: bytes, pattern: str = PATTERN, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``keep`` and ``tokens``: the token ids of the whole text, as little-endian 32-bit integers.
 
     ``vocabulary`` is the content of a rank file: a base64 token and its rank per
     line. Control strings inside a text are ordinary text. A null or empty text
@@ -163,11 +163,11 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, pattern: str = PATTERN) ->
         coder = _from_file(shared.value, pattern)
         for batch in by_size(batches, 1):
             tokens = coder.encode([text or "" for text in batch.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(tokens, pa.binary())],
+                                             names=["doc_id", *keep, "tokens"])
 
-    kind = docs.schema["doc_id"].dataType
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, T.StructType([T.StructField("doc_id", kind), T.StructField("tokens", T.BinaryType())]))
+    kept = [T.StructField(name, docs.schema[name].dataType) for name in ("doc_id", *keep)]
+    return docs.select("doc_id", "text", *keep).mapInArrow(encode, T.StructType([*kept, T.StructField("tokens", T.BinaryType())]))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: bytes, pattern: str = PATTERN) -> DataFrame:
