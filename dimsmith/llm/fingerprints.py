@@ -1,8 +1,9 @@
 """Document fingerprints by consistent weighted sampling.
 
 The terms of a document are its pairs of neighbouring words, weighted by how
-often they occur. Every sample draws one term and level with a chance that grows
-with the weight, from gamma and uniform variates fixed per term. Two documents
+often they occur: a term that occurs n times has the levels 1 to n. Every sample
+gives each term and level a hash value of its own and draws the smallest, so the
+chance of a term grows with its weight. Two documents
 draw the same sample with a probability equal to their generalised Jaccard
 similarity: the sum of the smaller weights over the sum of the larger ones.
 """
@@ -10,7 +11,6 @@ similarity: the sum of the smaller weights over the sum of the larger ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,47 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimsmith.llm.batches import by_size, utf8
-from dimsmith.llm.word_hashes import hash_words, mix, word_sequences
+from dimsmith.llm.word_hashes import hash_words, least_hashes, mix, word_sequences
 
 SAMPLES = 128
-TERM_BITS = 15
 
 
-@lru_cache(maxsize=1)
-def _variates() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per term bucket and sample: the log of the hash value at weight 1, the step and the offset."""
-    draw = np.random.default_rng(17)
-    shape = (1 << TERM_BITS, SAMPLES)
-    step = draw.standard_gamma(2.0, shape, dtype=np.float32)
-    offset = draw.random(shape, dtype=np.float32)
-    single = np.log(draw.standard_gamma(2.0, shape, dtype=np.float32))
-    single += step * offset
-    single -= step
-    return single, step, offset
-
-
-def sample_terms(terms: np.ndarray, weights: np.ndarray) -> bytes:
-    """One byte per sample for terms with whole ``weights``; all zero without terms.
-
-    The smallest hash value identifies the sampled term and level, so its bits
-    stand for the sample.
-    """
-    if not len(terms):
-        return bytes(SAMPLES)
-    single, step, offset = _variates()
-    least = single[terms[weights == 1]].min(axis=0, initial=np.inf)
-    heavy = weights > 1
-    if heavy.any():
-        at = terms[heavy]
-        levels = np.floor(np.log(weights[heavy]).astype(np.float32)[:, None] / step[at] + offset[at])
-        least = np.minimum(least, (single[at] - step[at] * levels).min(axis=0))
-    return (mix(least.view(np.uint32).astype(np.uint64) + np.uint64(1)) >> np.uint64(56)).astype(np.uint8).tobytes()
+def _levels(terms: np.ndarray) -> np.ndarray:
+    """One 64-bit value per term and level: the n-th of equal ``terms`` stands for level n."""
+    terms = np.sort(terms)
+    places = np.arange(len(terms))
+    first = np.maximum.accumulate(np.where(np.append(True, terms[1:] != terms[:-1])[:len(terms)], places, 0))
+    return mix(terms + mix((places - first).astype(np.uint64)))
 
 
 def _fingerprints(texts: list[bytes]) -> list[str]:
     pairs, at = word_sequences(*hash_words(texts), 2)
-    buckets = (pairs >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-    return [sample_terms(*np.unique(buckets[a:b], return_counts=True)).hex() for a, b in zip(at, at[1:])]
+    return [row.tobytes().hex() for row in least_hashes([_levels(pairs[a:b]) for a, b in zip(at, at[1:])], SAMPLES)]
 
 
 def add_fingerprints(docs: DataFrame, **columns: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.llm.batches import by_size, utf8
 from dimsmith.llm.components import connected_components
-from dimsmith.llm.word_hashes import hash_words, mix, word_sequences
+from dimsmith.llm.word_hashes import hash_words, least_hashes, word_sequences
 from dimsmith.workspace import Warehouse
 
 #: Bits of the filter that picks the documents of candidate pairs: 16 per pair, within these bounds (32 MB).
@@ -76,22 +76,6 @@ def _shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     return [np.unique(shingles[a:b]) for a, b in zip(at, at[1:])]
 
 
-def _signatures(sets: list[np.ndarray], hashes: int) -> np.ndarray:
-    """One byte per hash function and set; the functions are fixed by their number."""
-    draw = np.random.default_rng(7)
-    scale = draw.integers(0, 1 << 63, hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    flip = draw.integers(0, 1 << 63, hashes, dtype=np.uint64) * np.uint64(2)
-    out = np.zeros((len(sets), hashes), dtype=np.uint8)
-    full = [i for i, found in enumerate(sets) if len(found)]
-    for start in range(0, len(full), 100):
-        rows = full[start:start + 100]
-        at = np.cumsum([0, *(len(sets[i]) for i in rows)])[:-1]
-        values = np.concatenate([sets[i] for i in rows])
-        for k in range(hashes):
-            out[rows, k] = mix(np.minimum.reduceat((values ^ flip[k]) * scale[k], at)) >> np.uint64(56)
-    return out
-
-
 def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
     """How common shingles are, on a logarithmic scale, by the leading bits of their hash.
 
@@ -130,7 +114,7 @@ def sign_documents(docs: DataFrame, forest: Forest) -> DataFrame:
                 batch.column(0),
                 pa.array([len(found) for found in sets], pa.int64()),
                 pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
-                pa.array([row.tobytes() for row in _signatures(sets, forest.hashes)], pa.binary()),
+                pa.array([row.tobytes() for row in least_hashes(sets, forest.hashes)], pa.binary()),
                 pa.array([_rarest(found, shared.value, forest.percent).view(np.int64) for found in sets], pa.list_(pa.int64())),
             ], names=["doc_id", "n_shingles", "set_key", "signature", "rarest"])
 

@@ -116,3 +116,22 @@ def word_sequences(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tupl
         word = np.where(inside, hashes[np.minimum(at, max(len(hashes) - 1, 0))], np.uint64(k + 1)) if len(hashes) else out
         out = mix(out * _BASE + word)
     return out, places
+
+
+def least_hashes(sets: list[np.ndarray], hashes: int) -> np.ndarray:
+    """One byte per set and hash function, standing for the smallest hash value in the set.
+
+    The functions are fixed by their number. An empty set has zeros.
+    """
+    draw = np.random.default_rng(7)
+    scale = draw.integers(0, 1 << 63, hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    flip = draw.integers(0, 1 << 63, hashes, dtype=np.uint64) * np.uint64(2)
+    out = np.zeros((len(sets), hashes), dtype=np.uint8)
+    full = [i for i, found in enumerate(sets) if len(found)]
+    for start in range(0, len(full), 100):
+        rows = full[start:start + 100]
+        at = np.cumsum([0, *(len(sets[i]) for i in rows)])[:-1]
+        values = np.concatenate([sets[i] for i in rows])
+        for k in range(hashes):
+            out[rows, k] = mix(np.minimum.reduceat((values ^ flip[k]) * scale[k], at)) >> np.uint64(56)
+    return out

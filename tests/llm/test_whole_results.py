@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from dimsmith.llm.fingerprints import add_fingerprints, likeness
 
 
 def test_encoded_documents_keep_the_stored_order(spark, tmp_path):
@@ -12,3 +13,9 @@ def test_encoded_documents_keep_the_stored_order(spark, tmp_path):
     docs.repartitionByRange(4, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")).write.parquet(f"{tmp_path}/docs")
     tokens = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
     assert [r.doc_id for r in tokens.orderBy("position").collect()] == list(range(39, -1, -1))
+
+
+def test_long_texts_without_common_words_are_not_alike(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60_000)) for name in "ab"]
+    made = add_fingerprints(spark.createDataFrame([tuple(texts)], "a string, b string"), fa="a", fb="b")
+    assert made.select(likeness(F.col("fa"), F.col("fb"))).first()[0] < 0.05
