@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dimsmith.llm.fingerprints import add_fingerprints, likeness
+from dimsmith.llm.secrets import RULES
 
 
 def test_encoded_documents_keep_the_stored_order(spark, tmp_path):
@@ -19,3 +22,12 @@ def test_long_texts_without_common_words_are_not_alike(spark):
     texts = [" ".join(f"{name}{i}" for i in range(60_000)) for name in "ab"]
     made = add_fingerprints(spark.createDataFrame([tuple(texts)], "a string, b string"), fa="a", fb="b")
     assert made.select(likeness(F.col("fa"), F.col("fb"))).first()[0] < 0.05
+
+
+def test_private_keys_with_headers_are_covered_to_their_end():
+    # the keys are made up for the test
+    rule = next(rule for rule in RULES if rule.kind == "private_key")
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "-----END RSA PRIVATE KEY-----"
+    key = begin + "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nbWFkZSB1cA==\n"
+    found = [m[0] for m in re.finditer(rule.pattern, f"a {key}{end} b {begin}bWFk\n{end} c {key}", re.ASCII)]
+    assert found == [key + end, f"{begin}bWFk\n{end}", key]
