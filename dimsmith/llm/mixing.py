@@ -3,9 +3,9 @@
 Each source is cut into blocks of about equal length. Block number i of a source
 with weight w may run from slot floor(i / w) on and must run before slot
 ceil((i + 1) / w); among the blocks that may run, the one with the earliest
-deadline goes first. With weights as whole shares of a frame the schedule repeats
-frame by frame, so it is worked out once for one frame and then looked up. While
-all sources last, none is ever a whole block ahead of or behind its weight.
+deadline goes first. Weights are not rounded and the schedule covers the whole
+run. While all sources last, none is ever a whole block ahead of or behind its
+weight.
 """
 
 from __future__ import annotations
@@ -15,46 +15,63 @@ from pyspark.sql import functions as F
 
 SLOTS = 1000
 BLOCK_CHARS = 100_000
+#: Blocks planned before they are added to the plan, so that it is not copied for each one.
+STRETCH = 500
+#: Allowance for rounding errors in release and deadline, in slots.
+EXACT = 1e-6
 
 
-def _shares(sizes: DataFrame, weights: dict[str, float] | None, slots: int) -> DataFrame:
-    """``source`` and its whole number of slots in a frame of about ``slots``."""
+def _periods(sizes: DataFrame, weights: dict[str, float] | None, slots: int) -> DataFrame:
+    """``source``, its number of ``blocks`` and its ``period``, the number of slots per block."""
     if weights is None:
         weight = F.sqrt(F.greatest("size", F.lit(1)))
     else:
-        known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None)
-        weight = F.coalesce(known[F.col("source")].cast("double") if weights else F.lit(None).cast("double"), F.lit(0.0))
-    total = F.sum("weight").over(Window.partitionBy())
+        known = {name: float(weight) for name, weight in weights.items() if weight > 0}
+        listed = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])[F.col("source")] if known else F.lit(None).cast("double")
+        sizes = sizes.withColumn("listed", listed)
+        weight = F.coalesce("listed", F.sum("listed").over(Window.partitionBy()) / slots, F.lit(1.0))
     return (sizes.withColumn("weight", weight)
-            .select("source", F.greatest(F.lit(1), F.coalesce(F.round(F.col("weight") / total * slots), F.lit(0))).cast("long").alias("share")))
+            .select("source", "blocks", (F.sum("weight").over(Window.partitionBy()) / F.col("weight")).alias("period")))
 
 
-def frame_schedule(shares: DataFrame) -> DataFrame:
-    """Earliest deadline first over one frame: ``source``, ``share``, ``turn``, ``slot`` and the ``frame`` length.
+def block_schedule(periods: DataFrame) -> DataFrame:
+    """Earliest deadline first over all blocks: ``source``, ``block``, ``release``, ``deadline`` and ``slot``.
 
-    ``turn`` numbers the blocks of a source within the frame. The table has one
-    row per slot, so its size depends on the shares alone, not on the documents.
+    The table has one row per block, whatever the number of documents. Slots
+    that only a used-up source could fill stay empty.
     """
-    one = shares.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("all"),
-                     F.sum("share").alias("frame"))
+    one = periods.agg(F.array_sort(F.collect_list(F.struct("source", "blocks", "period"))).alias("all"), F.sum("blocks").alias("n"))
     zero = F.lit(0).cast("long")
 
-    def step(state: Column, slot: Column) -> Column:
-        def window(x: Column, i: Column) -> Column:
-            done = F.get(state["done"], i)
-            return F.struct(F.ceil((done + 1) * F.col("frame") / x["share"]).alias("deadline"), i.alias("at"), done.alias("turn"),
-                            ((done < x["share"]) & (done * F.col("frame") < (slot + 1) * x["share"])).alias("open"))
+    def step(state: Column, _: Column) -> Column:
+        def head(x: Column, i: Column) -> Column:
+            block = F.get(state["done"], i)
+            return F.struct(F.ceil((block + 1) * x["period"] - EXACT).alias("deadline"), i.alias("at"), block.alias("block"),
+                            F.floor(block * x["period"] + EXACT).alias("release"), (block < x["blocks"]).alias("left"))
 
-        first = F.array_min(F.filter(F.transform("all", window), lambda x: x["open"]))
-        return F.transform(F.array(first), lambda pick: F.struct(
-            F.transform(state["done"], lambda n, i: n + F.when(i == pick["at"], 1).otherwise(0).cast("long")).alias("done"),
-            F.concat(state["plan"], F.array(F.struct(pick["at"].alias("at"), pick["turn"].alias("turn")))).alias("plan")))[0]
+        def choose(heads: Column) -> Column:
+            now = F.greatest(state["slot"], F.array_min(F.transform(heads, lambda x: x["release"])))
+            return F.transform(F.array(now), lambda slot: F.struct(
+                slot.alias("slot"), F.array_min(F.filter(heads, lambda x: x["release"] <= slot)).alias("of")))[0]
 
-    start = F.struct(F.transform("all", lambda x: zero).alias("done"), F.array().cast("array<struct<at:int,turn:bigint>>").alias("plan"))
-    plan = F.aggregate(F.sequence(zero, F.col("frame") - 1), start, step, lambda state: state["plan"])
-    return (one.filter("frame > 0").select("all", "frame", F.posexplode(plan).alias("slot", "pick"))
-            .select(F.get("all", F.col("pick.at")).alias("of"), "frame", F.col("slot").cast("long").alias("slot"), "pick.turn")
-            .select("of.source", "of.share", "turn", "slot", "frame"))
+        heads = F.filter(F.transform("all", head), lambda x: x["left"])
+        picked = F.transform(F.array(heads), choose)
+        return F.transform(picked, lambda pick: F.struct(
+            F.transform(state["done"], lambda n, i: n + F.when(i == pick["of"]["at"], 1).otherwise(0).cast("long")).alias("done"),
+            (pick["slot"] + 1).alias("slot"), F.concat(state["plan"], F.array(pick)).alias("plan")))[0]
+
+    pick = "struct<slot:bigint,of:struct<deadline:bigint,at:int,block:bigint,release:bigint,left:boolean>>"
+
+    def stretch(state: Column, start: Column) -> Column:
+        begin = F.struct(state["done"].alias("done"), state["slot"].alias("slot"), F.array().cast(f"array<{pick}>").alias("plan"))
+        made = F.aggregate(F.sequence(start, F.least(start + STRETCH, F.col("n")) - 1), begin, step)
+        return F.transform(F.array(made), lambda x: F.struct(
+            x["done"].alias("done"), x["slot"].alias("slot"), F.concat(state["plan"], F.array(x["plan"])).alias("plan")))[0]
+
+    start = F.struct(F.transform("all", lambda x: zero).alias("done"), zero.alias("slot"), F.array().cast(f"array<array<{pick}>>").alias("plan"))
+    plan = F.aggregate(F.sequence(zero, F.col("n") - 1, F.lit(STRETCH).cast("long")), start, stretch, lambda state: F.flatten(state["plan"]))
+    return (one.filter("n > 0").select("all", F.explode(plan).alias("pick"))
+            .select(F.get("all", F.col("pick.of.at"))["source"].alias("source"), "pick.of.block", "pick.of.release", "pick.of.deadline", "pick.slot"))
 
 
 def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, slots: int = SLOTS,
@@ -65,9 +82,9 @@ def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, s
     ``release`` and ``deadline``, the ``slot`` it runs in, and ``place``, the
     offset of the document within the block; ``slot`` and ``place`` give the
     order. ``weights`` maps sources to relative weights; without it each source
-    weighs the square root of its length. Weights are rounded to whole slots per
-    frame of ``slots``, at least one, so no document is dropped: a source that is
-    not in ``weights`` runs at the lowest rate. Once a source is used up, the
+    weighs the square root of its length. No document is dropped: a source without
+    a weight above zero in ``weights`` gets one slot for every ``slots`` of the
+    others. Once a source is used up, the
     others go on in their own proportions.
 
     Null sources form one source of their own, named by an empty string. Null
@@ -85,16 +102,9 @@ def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, s
                                               .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = rows.withColumn("inside", inside).join(starts, ["source", "part"]).withColumn("at", F.col("start") + F.col("inside"))
     placed = placed.withColumn("block", F.expr(f"at div {block_chars}")).withColumn("place", F.col("at") % block_chars)
-    shares = _shares(parts.groupBy("source").agg(F.sum("size").alias("size")), weights, slots)
-    frame = frame_schedule(shares)
-    slots_of = frame.groupBy("source").agg(F.first("share").alias("share"), F.first("frame").alias("frame"),
-                                           F.array_sort(F.collect_list("slot")).alias("slots"))
-    timed = placed.join(F.broadcast(slots_of), "source").withColumn("slot", F.get("slots", (F.col("block") % F.col("share")).cast("int")))
-    return timed.select(
-        "doc_id", "source", "n_chars", "block",
-        F.expr("block * frame div share").alias("release"),
-        F.expr("((block + 1) * frame + share - 1) div share").alias("deadline"),
-        (F.expr("block div share") * F.col("frame") + F.col("slot")).alias("slot"), "place")
+    sizes = parts.groupBy("source").agg(F.sum("size").alias("size")).withColumn("blocks", F.expr(f"size div {block_chars} + 1"))
+    return (placed.join(F.broadcast(block_schedule(_periods(sizes, weights, slots))), ["source", "block"])
+            .select("doc_id", "source", "n_chars", "block", "release", "deadline", "slot", "place"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, slots: int = SLOTS,
