@@ -110,9 +110,9 @@ def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, s
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, slots: int = SLOTS,
                 block_chars: int = BLOCK_CHARS) -> DataFrame:
     """All rows of ``docs`` with the same columns, sorted into the mixed order."""
-    order = (schedule_sources(docs, weights, slots, block_chars).groupBy("doc_id")
+    order = (schedule_sources(docs, weights, slots, block_chars).groupBy(F.col("doc_id").alias("_id"))
              .agg(F.min(F.struct("slot", "place")).alias("_order")))
-    return docs.join(order, "doc_id").select(*docs.columns, "_order").orderBy("_order", "doc_id").drop("_order")
+    return docs.join(order, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, "_order").orderBy("_order", "doc_id").drop("_order")
 
 
 def run_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

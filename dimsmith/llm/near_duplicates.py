@@ -242,7 +242,8 @@ def shingle_sets(docs: DataFrame, words: int, pairs: DataFrame) -> DataFrame:
                     [batch.column(0), pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))],
                     names=["doc_id", "shingles"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", slot("doc_id").alias("slot"))
+    return (docs.filter(F.col("doc_id").isNotNull())
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "text", slot("doc_id").alias("slot"))
             .mapInArrow(collect, "doc_id long, shingles array<long>"))
 
 
@@ -292,13 +293,14 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     the document itself included; ``kept`` marks that one document of each
     group. A text that is null, empty or only white space has no shingles and is
     linked with nothing. Texts with fewer words than a shingle are linked when
-    all their words are equal. Repeated rows of one id give repeated results.
+    all their words are equal. A document without an id is a group of its own,
+    with a null ``component_id``, and kept. Repeated rows of one id give repeated results.
     Only ``doc_id`` and ``text`` are read; other columns do not matter.
     """
     spark = docs.sparkSession
     store = Warehouse.for_run(spark, "near-duplicates")
     signed = store.write(sign_documents(docs, forest), "signatures")
-    classes = (signed.filter("n_shingles > 0").groupBy("set_key")
+    classes = (signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                .agg(F.min(F.struct("doc_id", "signature")).alias("first"))
                .select("set_key", "first.doc_id", "first.signature"))
     pairs = store.write(candidate_pairs(classes, forest), "pairs")
@@ -316,9 +318,9 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
         groups = connected_components(links, "a", "b", rest)
     named = (classes.select("set_key", F.col("doc_id").alias("vertex")).join(groups, "vertex", "left")
              .select("set_key", F.coalesce("component", "vertex").alias("component")))
-    found = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), F.col("doc_id"))
+    found = F.when(F.col("doc_id").isNotNull(), F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), F.col("doc_id")))
     return (signed.join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", found.alias("component_id"), (found == F.col("doc_id")).alias("kept")))
+            .select("doc_id", "n_shingles", found.alias("component_id"), found.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
