@@ -116,14 +116,18 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
             rate = training.rate * (1 - step / steps)
             step += 1
             mean = shares @ vectors[features]
-            chance = np.exp(mean @ output + bias)
+            odds = mean @ output + bias
+            chance = np.exp(odds - odds.max())
             error = chance / chance.sum()
             error[label] -= 1
             # the vectors see shares of about a thousandth each, so they take larger steps
             vectors[features] -= (rate * 50) * np.outer(shares, output @ error)
             output -= rate * np.outer(mean, error)
             bias -= rate * 0.1 * error
-    return QualityModel((vectors @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    model = QualityModel((vectors @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    if not (np.isfinite(model.pull).all() and np.isfinite(model.bias)):
+        raise ArithmeticError("training did not converge; try a smaller rate")
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
