@@ -3,7 +3,7 @@
 Every word and every run of two to four bytes has a learned vector, found by its
 hash. A document is the average of its vectors, and a softmax over that average
 gives the chance of each label. Training is stochastic gradient descent in numpy
-on a bounded sample of labelled documents; scoring runs over all documents.
+in one task, on a bounded sample of labelled documents; scoring runs over all documents.
 """
 
 from __future__ import annotations
@@ -27,9 +27,10 @@ BUCKETS = (4 << BITS) + 1
 
 @dataclass(frozen=True)
 class Training:
-    """``rows`` bounds the labelled sample that the driver trains on."""
+    """``rows`` bounds the labelled sample that is trained on, ``mb`` the memory that its features take."""
 
     rows: int = 4000
+    mb: int = 400
     size: int = 16
     epochs: int = 12
     rate: float = 0.5
@@ -91,21 +92,8 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           pa.array(shares, pa.binary())], names=["doc_id", "label", "features", "shares"])
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
-    """Fit the classifier on labelled documents.
-
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null rows are skipped). At
-    most ``training.rows`` of them are used, picked by a hash of their id, so the
-    choice is the same in every run. The tasks turn whole texts into feature
-    shares of bounded size, and only those reach the driver. Without labelled
-    documents every score is one half.
-    """
-    chosen = (labels.filter("quality is not null").select("doc_id", F.col("quality").cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(training.rows))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
-            .mapInArrow(_feature_counts, "doc_id long, label int, features binary, shares binary").collect())
-    examples = [(row.label, np.frombuffer(row.features, dtype="<i4"), np.frombuffer(row.shares, dtype="<f4"))
-                for row in sorted(rows, key=lambda row: (row.doc_id, row.label, row.features))]
+def _fit(examples: list[tuple[int, np.ndarray, np.ndarray]], training: Training) -> QualityModel:
+    """Stochastic gradient descent over labels, features and shares of documents."""
     draw = np.random.default_rng(training.seed)
     vectors = draw.normal(0, 0.1, (BUCKETS, training.size)).astype(np.float32)
     output, bias = np.zeros((training.size, 2), dtype=np.float32), np.zeros(2, dtype=np.float32)
@@ -130,6 +118,38 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     return model
 
 
+def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+    """Fit the classifier on labelled documents.
+
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null rows are skipped). At
+    most ``training.rows`` of them are used, picked by a hash of their id, so the
+    choice is the same in every run. The tasks turn whole texts into feature
+    shares, one task trains on them, ``training.mb`` of them at most, and only
+    the model reaches the driver. Without labelled documents every score is one
+    half.
+    """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, room = [], training.mb * 1_000_000
+        for batch in batches:
+            for label, features, shares in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                room -= len(features) + len(shares)
+                if room >= 0:
+                    examples.append((label, np.frombuffer(features, dtype="<i4"), np.frombuffer(shares, dtype="<f4")))
+        if examples:
+            model = _fit(examples, training)
+            yield pa.RecordBatch.from_arrays([pa.array([model.pull.tobytes()]), pa.array([model.bias])], names=["pull", "bias"])
+
+    chosen = (labels.filter("quality is not null").select("doc_id", F.col("quality").cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(training.rows))
+    examples = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+                .mapInArrow(_feature_counts, "doc_id long, label int, features binary, shares binary"))
+    fitted = (examples.repartition(1).sortWithinPartitions("doc_id", "label", "features")
+              .mapInArrow(fit, "pull binary, bias double").first())
+    if fitted is None:
+        return QualityModel(np.zeros(BUCKETS, dtype=np.float32), 0.0)
+    return QualityModel(np.frombuffer(fitted["pull"], dtype=np.float32), fitted["bias"])
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with a column ``score``, the chance that the text is good; a column of that name is replaced.
 
