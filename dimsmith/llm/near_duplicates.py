@@ -39,7 +39,9 @@ FILTER_BITS = (1 << 15, 1 << 28)
 MATCHES = 3
 #: One document in so many is read to estimate how common shingles are, in a table of 2^LEVEL_BITS slots.
 SAMPLE = 16
-LEVEL_BITS = 22
+LEVEL_BITS = 20
+#: Bits of the parity map of a set, by which most pairs of documents that are alike but not enough are told apart.
+PARITY_BITS = 256
 #: Comparisons of one shingle's documents that a task makes before they are spread over several.
 SHARE_OF_WORK = 1_000_000
 
@@ -103,8 +105,17 @@ def _rarest(found: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     return found[order[:len(found) - shared + MATCHES]]
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the hashes falls on each of ``PARITY_BITS`` places.
+
+    Two sets differ in at least as many members as their maps do in bits.
+    """
+    odd = np.bincount((found & np.uint64(PARITY_BITS - 1)).astype(np.intp), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sign_documents(docs: DataFrame, forest: Forest) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``signature`` and the ``rarest`` shingles."""
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), ``signature``, the ``rarest`` shingles and ``parity``."""
     shared = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, forest.words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,10 +127,11 @@ def sign_documents(docs: DataFrame, forest: Forest) -> DataFrame:
                 pa.array([hashlib.blake2b(found.tobytes(), digest_size=16).digest() for found in sets], pa.binary()),
                 pa.array([row.tobytes() for row in least_hashes(sets, forest.hashes)], pa.binary()),
                 pa.array([_rarest(found, shared.value, forest.percent).view(np.int64) for found in sets], pa.list_(pa.int64())),
-            ], names=["doc_id", "n_shingles", "set_key", "signature", "rarest"])
+                pa.array([_parity(found) for found in sets], pa.list_(pa.int64())),
+            ], names=["doc_id", "n_shingles", "set_key", "signature", "rarest", "parity"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary, rarest array<long>"))
+            .mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary, rarest array<long>, parity array<long>"))
 
 
 def _regions(labels: np.ndarray, prefix: int, most: int) -> Iterator[tuple[int, int]]:
@@ -259,10 +271,11 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
 def pairs_across_groups(members: DataFrame, percent: int, store: Warehouse) -> DataFrame:
     """All pairs ``a`` < ``b`` of different groups that may reach the similarity, by their rarest shingles.
 
-    ``members`` has ``doc_id``, ``n_shingles``, ``component`` and ``rarest``. A
-    shingle of one group only is left out before its documents meet. Of the
-    others, the documents outside the shingle's largest group are compared with
-    all, and the work on a common shingle is spread over several tasks.
+    ``members`` has ``doc_id``, ``n_shingles``, ``component``, ``rarest`` and
+    ``parity``. A shingle of one group only is left out before its documents
+    meet. Of the others, the documents outside the shingle's largest group are
+    compared with all, and the work on a common shingle is spread over several
+    tasks. Only pairs whose parity maps are near enough leave the comparison.
     """
     rows = members.select("doc_id", "n_shingles", "component", F.explode("rarest").alias("shingle"))
     across = (rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -271,12 +284,15 @@ def pairs_across_groups(members: DataFrame, percent: int, store: Warehouse) -> D
     sizes = (rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
              .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most")))
     shares = F.expr(f"cast(1 + (all - most) * all div {SHARE_OF_WORK} as int)")
-    rows = rows.join(sizes.select("shingle", "largest", shares.alias("shares")), "shingle")
+    rows = (rows.join(members.select("doc_id", "parity"), "doc_id")
+            .join(sizes.select("shingle", "largest", shares.alias("shares")), "shingle"))
     few = rows.filter("component != largest").withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares").cast("int")).alias("x")
     every = rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("y")
     larger, smaller = F.greatest("x.n_shingles", "y.n_shingles"), F.least("x.n_shingles", "y.n_shingles")
+    apart = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     met = few.join(every, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.share") == F.col("y.share"))
                    & (F.col("x.component") != F.col("y.component")) & (smaller * 100 >= larger * percent)
+                   & (apart * (100 + percent) <= (larger + smaller) * (100 - percent))
                    & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.doc_id") < F.col("y.doc_id"))))
     # of the shingles they must share, so many at most are not among the rarest of either
     shared = F.ceil(larger * percent / 100)
@@ -309,7 +325,7 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFra
     groups = store.write(connected_components(links, "a", "b", store), "first-groups")
     members = (signed.join(classes.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
                .join(groups.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
-               .select("doc_id", "n_shingles", "rarest", F.coalesce("component", "doc_id").alias("component")))
+               .select("doc_id", "n_shingles", "rarest", "parity", F.coalesce("component", "doc_id").alias("component")))
     rest = Warehouse.for_run(spark, "near-duplicates")
     pairs = rest.write(pairs_across_groups(rest.write(members, "members"), forest.percent, rest), "pairs")
     if not pairs.isEmpty():
