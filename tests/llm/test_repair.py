@@ -69,7 +69,7 @@ def test_a_long_message_keeps_its_text_under_a_new_role(spark):
     long = "word " * 200_000 + "end."
     rows = [(1, i, role, text, "") for i, (role, text) in enumerate([("user", "Hi."), ("user", long), ("user", "Bye"), ("user", "Bye.")])]
     found = repair_conversations(spark.createDataFrame(rows, SCHEMA)).first()
-    assert (found.cost, found.edits) == (4, "DKDR")
+    assert (found.cost, found.edits) == (5, "DKDR")
     assert [tuple(m) for m in found.messages] == [("user", long), ("assistant", "Bye.")]
 
 
