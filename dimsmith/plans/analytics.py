@@ -217,46 +217,3 @@ def run_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.select(F.date_format("month", "yyyy-MM").alias("snapshot_month"),
                        date_key(month_end).alias("snapshot_date_key"), "product_id",
                        "warehouse_id", F.col("quantity_on_hand").cast("double"))
-
-
-# Pipeline milestones by stage order, as the stage dimension numbers them.
-DEAL_MILESTONES = ((1, "lead"), (2, "quote"), (3, "proposal"), (4, "negotiation"),
-                   (5, "contract"), (99, "lost"))
-DEAL_KEYS = ("sales_person_id", "customer_id", "product_id", "branch_id")
-
-
-def deal_milestones(events: DataFrame, dim_st: DataFrame) -> DataFrame:
-    """Accumulating snapshot of deals: one row per person, customer, product and branch.
-
-    For each milestone stage: the date key of its first event and the days
-    from the first lead. ``outcome`` is won (a contract event), lost (a lost
-    event and no contract) or open; ``contract_amount`` sums the contract
-    events. Events without a time, without all four ids or with an unknown
-    stage are left out. Per-stage minima aggregate map-side, so a customer
-    holding many events costs one partial aggregate per task.
-    """
-    ev = events.where(F.col("event_timestamp").isNotNull())
-    for k in DEAL_KEYS:
-        ev = ev.where(F.col(k).isNotNull())
-    st = dim_st.select("stage_id", "stage_order").where(F.col("stage_order").isNotNull())
-    j = ev.join(st, "stage_id", "inner")
-    firsts = [F.min(F.when(F.col("stage_order") == o, F.col("event_timestamp"))).alias(name)
-              for o, name in DEAL_MILESTONES]
-    g = j.groupBy(*DEAL_KEYS).agg(
-        *firsts, F.sum(F.when(F.col("stage_order") == 5, F.col("contract_amount")))
-        .cast(MONEY_SUM).alias("contract_amount"))
-    outcome = (F.when(F.col("contract").isNotNull(), "won")
-               .when(F.col("lost").isNotNull(), "lost").otherwise("open"))
-    return g.select(
-        *DEAL_KEYS,
-        *[date_key(name).alias(f"{name}_date_key") for _, name in DEAL_MILESTONES],
-        *[F.datediff(F.to_date(name), F.to_date("lead")).alias(f"days_to_{name}")
-          for _, name in DEAL_MILESTONES[1:]],
-        outcome.alias("outcome"), F.coalesce("contract_amount", F.lit(0).cast(MONEY_SUM))
-        .alias("contract_amount"))
-
-
-def run_deal_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per deal with the first date of each pipeline stage and its outcome."""
-    b = WarehouseBuild(spark, data_dir)
-    return deal_milestones(b.staged("opportunity_events"), b.dim_stage())

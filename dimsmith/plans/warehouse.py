@@ -30,6 +30,7 @@ from dimsmith.operators.cleanse import stage
 from dimsmith.operators.filters import since_year
 from dimsmith.operators.joins import flatten_lookups, resolve_key
 from dimsmith.operators.keys import attribute_key, sequence_key
+from dimsmith.operators.releases import Releases
 from dimsmith.operators.sinks import publish_view
 from dimsmith.sources.calendar import date_spine
 from dimsmith.sources.calendar import dim_date as _dim_date
@@ -202,18 +203,21 @@ class WarehouseBuild:
     """One build of the warehouse: stages sources lazily and stores each model once.
 
     ``events`` replaces the staged event source (for a build over part of
-    the events); ``strict`` makes unreadable product codes fail the fact;
+    the events) and ``masters`` other staged sources by name; ``strict`` makes unreadable product codes fail the fact;
     ``threads`` bounds how many independent models build at once;
     ``salt_buckets`` salts the fact's joins to growing dimensions.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
                  events: DataFrame | None = None, strict: bool = False,
-                 base_year: int = BASE_YEAR, threads: int = 4, salt_buckets: int = 0):
+                 base_year: int = BASE_YEAR, threads: int = 4, salt_buckets: int = 0,
+                 masters: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.sources = Sources(spark, data_dir)
         self.wh = warehouse or Warehouse.for_run(spark, "warehouse")
-        self._events = events
+        self._replaced = dict(masters or {})
+        if events is not None:
+            self._replaced["opportunity_events"] = events
         self.strict = strict
         self.base_year = base_year
         self._stored: dict[str, DataFrame] = {}
@@ -223,8 +227,8 @@ class WarehouseBuild:
         self._locks: dict[str, threading.Lock] = {}
 
     def staged(self, name: str) -> DataFrame:
-        if name == "opportunity_events" and self._events is not None:
-            return self._events
+        if name in self._replaced:
+            return self._replaced[name]
         return stage(self.sources[name], name)
 
     def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -379,8 +383,13 @@ STAGED_VIEWS = ("sales_persons", "customers", "channels", "regions", "branches",
 
 
 def run_warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staged sources as views, rebuild every model and return the stored fact."""
+    """Publish the staged sources as views, rebuild and replace every model, and return the stored fact.
+
+    Later jobs find the models under their names in the releases called ``full_build``.
+    """
     build = WarehouseBuild(spark, data_dir)
     for name in STAGED_VIEWS:
         publish_view(build.staged(name), f"stg_{name}")
-    return build.build_all()["fact_opportunity_events"]
+    releases = Releases.named(spark, "full_build")
+    releases.publish({name: build.wh.path(name) for name in build.build_all()})
+    return releases.table("fact_opportunity_events")
