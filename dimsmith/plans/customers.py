@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimsmith.functions import ts_literal
+from dimsmith.functions import date_key, ts_literal
 from dimsmith.operators.history import current_rows, rows_as_of, scd2_check, scd2_timestamp
 from dimsmith.operators.incremental import latest_by
 from dimsmith.operators.joins import join_as_of
@@ -160,3 +160,26 @@ def run_customer_behavior(spark: SparkSession, data_dir: str, more_than: int = 5
     customers = replica(_feed(spark, data_dir))
     orders = latest_orders(Sources(spark, data_dir).order_sheets, "order_id", "customer_id", "total_amount")
     return customer_behavior(customers, orders, more_than)
+
+
+def membership_snapshot(changes: DataFrame) -> DataFrame:
+    """Per day from the first change to the last: members at its end, and how many joined and departed.
+
+    Each customer's last change of a day says whether they are a member from then
+    on. Only days on which that differs from before are counted, and a running
+    sum over the days gives the members.
+    """
+    last = F.max(F.struct("updated_at", _change_rank().alias("rank"), "change_type"))
+    states = changes.groupBy("customer_id", F.to_date("updated_at").alias("day")).agg((last["change_type"] != "D").alias("member"))
+    before = F.coalesce(F.lag("member").over(Window.partitionBy("customer_id").orderBy("day")), F.lit(False))
+    moves = states.withColumn("before", before).groupBy("day").agg(
+        F.count_if(F.col("member") & ~F.col("before")).alias("joined"), F.count_if(~F.col("member") & F.col("before")).alias("departed"))
+    days = moves.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    filled = days.join(moves, "day", "left").na.fill(0, ["joined", "departed"])
+    members = F.sum(F.col("joined") - F.col("departed")).over(Window.orderBy("day"))
+    return filled.select(date_key("day").alias("snapshot_date_key"), members.alias("members"), "joined", "departed")
+
+
+def run_membership_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily membership of the online shop."""
+    return membership_snapshot(Sources(spark, data_dir).customer_profiles)
