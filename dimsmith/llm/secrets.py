@@ -38,12 +38,15 @@ class Rule:
         return hashlib.sha256(repr(self).encode()).hexdigest()[:16]
 
 
+# parts of a private key: what separates its lines (in code also as escapes), its characters and its closing line
+_GAP, _BASE64, _END = r"(?:\s|\\[nr])+", "[A-Za-z0-9+/]", "-----END [A-Z ]*PRIVATE KEY-----"
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
-         r"|(?:\s*[A-Za-z-]+:[^\n]*)*[^-]*)"),
+    # a line of a key must follow, so that a mere mention of the opening line is no secret
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s*[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:[^\n]*)*(?:"
+         + rf"(?:{_GAP}(?:{_BASE64}{{40,}}={{0,2}}|{_BASE64}+={{1,2}}))+(?:(?:{_GAP}{_BASE64}+)?{_GAP}{_END})?|{_GAP}{_BASE64}+{_GAP}{_END})"),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
 )
 BASE_KINDS = ("assign", "access", "hex")

@@ -11,7 +11,7 @@ import corpus_pipeline
 from dimsmith.llm.chat import conversation_digests, fold_events, format_conversations, read_back
 from dimsmith.llm.mixing import mix_sources, schedule_sources
 from dimsmith.llm.neighbours import nearest_neighbours
-from dimsmith.llm.pages import extract_main_text
+from dimsmith.llm.pages import extract_main_text, main_text
 from tests.conftest import data_dir
 
 
@@ -76,6 +76,19 @@ def test_only_the_article_of_a_page_is_kept(spark):
     assert (got[7], got[8], got[9], got[10]) == ("", "", "plain text", "deep")
 
 
+def test_names_alone_do_not_hide_the_article():
+    story = "".join(f"<p>Paragraph {i} of a long story that goes on for a while, with words in it.</p>" for i in range(6))
+    told = [f"Paragraph {i} of a long story that goes on for a while, with words in it." for i in range(6)]
+    menu = "<div class='menu'><a href=1>One</a><a href=2>Two</a></div>"
+    wrapped = main_text(f"<body>{menu}<div class='site has-sidebar'><h1>Title</h1>{story}<div class='sidebar'>Other news</div></div></body>")
+    assert wrapped.split("\n") == ["Title", *told]
+    assert main_text(f"<body><form action=x>{menu}{story}<input></form></body>").split("\n") == told
+    assert main_text(f"<article>{story}<h2 id='related-work'>Related work</h2>{story}</article>").split("\n") == [*told, "Related work", *told]
+    assert main_text(f"<article><p class='ad'>Buy this<h2>Part</h2><div>{story}</div></article>").split("\n") == ["Part", *told]
+    comments = f"<section id='comments'>{story * 3}</section>"
+    assert main_text(f"<body><div class='post has-comments'><h1>Title</h1>{story}{comments}</div></body>").split("\n") == ["Title", *told]
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(3000, 24)) * draw.uniform(0.5, 2, size=(3000, 1))

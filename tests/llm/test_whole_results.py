@@ -30,4 +30,8 @@ def test_private_keys_with_headers_are_covered_to_their_end():
     begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "-----END RSA PRIVATE KEY-----"
     key = begin + "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nbWFkZSB1cA==\n"
     found = [m[0] for m in re.finditer(rule.pattern, f"a {key}{end} b {begin}bWFk\n{end} c {key}", re.ASCII)]
-    assert found == [key + end, f"{begin}bWFk\n{end}", key]
+    assert found == [key + end, f"{begin}bWFk\n{end}", key.rstrip()]
+    long = begin + "A1b2" * 16 + "\n" + "C3d4" * 16 + "\nE5f6"
+    prose = " is how such a file begins. " + "Nothing secret follows here, only words - and a hyphen. " * 10
+    found = [m[0] for m in re.finditer(rule.pattern, f"{begin.strip()}{prose}{long}\n{end}{prose}{long!r}", re.ASCII)]
+    assert found == [f"{long}\n{end}", repr(long)[1:-7]]
