@@ -161,9 +161,8 @@ def repair_conversations(rows: DataFrame) -> DataFrame:
         "illegal": F.size(F.filter(pairs, lambda x: x.isNotNull() & ~x.isin("su", "ua", "au"))).cast("long"),
         "repair": _repair(F.array_join(F.transform("log", lambda x: _code(x.role, x.fault)), "")),
     })
-    # a system message comes first or not at all, so users and assistants take turns from there
-    first = F.left(F.get("log", F.get("repair.sources", F.lit(0)) - 1)["role"], F.lit(1)) == "s"
-    offset = F.coalesce(first.cast("int"), F.lit(0))
+    # users and assistants take turns in pairs, so only a system message in front makes the number odd
+    offset = F.size("repair.sources") % 2
 
     def message(source: Column, at: Column) -> Column:
         old = F.get("log", source - 1)

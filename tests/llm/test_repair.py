@@ -71,6 +71,9 @@ def test_a_long_message_keeps_its_text_under_a_new_role(spark):
     found = repair_conversations(spark.createDataFrame(rows, SCHEMA)).first()
     assert (found.cost, found.edits) == (5, "DKDR")
     assert [tuple(m) for m in found.messages] == [("user", long), ("assistant", "Bye.")]
+    rows = [(1, 0, "system", "Well?", ""), (1, 1, "assistant", "Yes.", "")]
+    found = repair_conversations(spark.createDataFrame(rows, SCHEMA)).first()
+    assert (found.edits, [tuple(m) for m in found.messages]) == ("RK", [("user", "Well?"), ("assistant", "Yes.")])
 
 
 def test_conversations_without_messages(spark):
