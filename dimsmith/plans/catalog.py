@@ -4,26 +4,24 @@ table statistics and backups.
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimsmith.operators.releases import Releases
 from dimsmith.operators.sinks import audited_write, refresh_statistics
 from dimsmith.operators.versioned import VersionedTable
 from dimsmith.plans.warehouse import WarehouseBuild
 from dimsmith.sources.tables import Sources
 from dimsmith.workspace import Warehouse
 
-log = logging.getLogger(__name__)
-
-# Declared column types of the catalog tables: ids are 64-bit, names bounded text.
+# Declared column types of the catalog tables: ids are 64-bit, names text of bounded length.
 CATALOG_DDL = {
-    "categories": "category_id BIGINT, category_name VARCHAR(100)",
-    "services": "service_id BIGINT, service_name VARCHAR(200)",
-    "products": "product_id BIGINT, product_name VARCHAR(1000), category_id BIGINT, "
-                "service_id BIGINT",
+    "categories": "category_id BIGINT, category_name VARCHAR({length})",
+    "services": "service_id BIGINT, service_name VARCHAR({length})",
+    "products": "product_id BIGINT, product_name VARCHAR({length}), category_id BIGINT, service_id BIGINT",
 }
+NAME_LENGTHS = {"categories": 100, "services": 200, "products": 1000}
 CATALOG_IDS = {"categories": "category_id", "services": "service_id", "products": "product_id"}
 
 
@@ -47,18 +45,24 @@ def load_catalog_table(spark: SparkSession, df: DataFrame, table: str, ddl: str,
     return spark.table(table).count()
 
 
-def run_product_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy categories, services and products into declared warehouse tables; report row counts."""
+def run_product_catalog_load(spark: SparkSession, data_dir: str, name_lengths: dict[str, int] | None = None) -> DataFrame:
+    """Copy categories, services and products into declared warehouse tables; report row counts.
+
+    ``name_lengths`` bounds the names of a table (``NAME_LENGTHS`` by default); a
+    longer name fails the load. Each table's first rows are shown, and later jobs
+    find the tables under their names in the releases called ``catalog``.
+    """
+    lengths = NAME_LENGTHS | (name_lengths or {})
     src = Sources(spark, data_dir)
     wh = Warehouse.for_run(spark, "catalog")
     suffix = uuid.uuid4().hex[:8]
     rows = []
     for name in ("categories", "services", "products"):
         table = f"catalog_{name}_{suffix}"
-        count = load_catalog_table(spark, src[name], table, CATALOG_DDL[name], wh.path(name))
-        for r in preview(spark.table(table), 10, (CATALOG_IDS[name],)):
-            log.info("%s: %s", name, r.asDict())
+        count = load_catalog_table(spark, src[name], table, CATALOG_DDL[name].format(length=lengths[name]), wh.path(name))
+        print(name, *preview(spark.table(table), 10, (CATALOG_IDS[name],)), sep="\n")
         rows.append((name, count))
+    Releases.named(spark, "catalog").publish({f"catalog_{name}": wh.path(name) for name, _ in rows})
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

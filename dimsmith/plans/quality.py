@@ -206,5 +206,5 @@ def run_freshness_anomalies(spark: SparkSession, data_dir: str,
     """Days on which the order export went unusually long without an update."""
     sheets = Sources(spark, data_dir).order_sheets
     age = freshness_age_seconds(sheets, "updated_at", as_of)
-    log.info("newest order update is %s seconds old at %s", age, as_of)
+    log.warning("newest order update is %s seconds old at %s", age, as_of)
     return freshness_anomalies(sheets, "updated_at", "2022-01-01", "2025-06-30", backfill_days)

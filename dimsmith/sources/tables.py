@@ -79,9 +79,9 @@ def read_source(spark: SparkSession, data_dir: str, name: str,
                 schema: T.StructType | None = None) -> DataFrame:
     """Scan a declared source table stored as Parquet under ``data_dir``.
 
-    The declared schema is enforced at the scan, so a file whose types drift
-    fails here instead of deep inside a job, and only the columns a job uses
-    are read (the scan prunes the rest).
+    Only the columns that a job uses are read. A column whose type has drifted
+    fails the scan, one that the file lacks reads as NULL, and undeclared ones
+    are not seen; ``schema_changes`` reports all three.
     """
     schema = schema or SOURCE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(source_path(data_dir, name))
