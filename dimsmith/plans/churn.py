@@ -63,12 +63,17 @@ def _folded(customers: DataFrame) -> DataFrame:
     return customers.groupBy(*FEATURES, "left").agg(F.count("*").cast("double").alias("customers")).coalesce(1).sortWithinPartitions(*FEATURES, "left")
 
 
-def train_churn_model(sheets: DataFrame, moment: dt.datetime) -> tuple[PipelineModel | None, float | None]:
+def train_churn_model(sheets: DataFrame, moment: dt.datetime, store: Warehouse) -> tuple[PipelineModel | None, float | None]:
     """The model learned from the period before ``moment``, and its area under the ROC curve in the one before that.
 
     Without customers of both kinds there is nothing to learn and no model.
     """
-    learned, measured = (_folded(outcomes(sheets, moment - n * PERIOD, moment)) for n in (1, 2))
+    # training sends its session to the tasks, which fails once a session has observed a write, so it gets a new one
+    own = sheets.sparkSession.newSession()
+    tables = {"churn_learned": 1, "churn_measured": 2}
+    for name, periods in tables.items():
+        store.write(_folded(outcomes(sheets, moment - periods * PERIOD, moment)), name)
+    learned, measured = (own.read.parquet(store.path(name)) for name in tables)
     if learned.select("left").distinct().count() < 2:
         return None, None
     steps = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
@@ -86,7 +91,7 @@ def churn_scores(sheets: DataFrame, store: Warehouse, moment: dt.datetime = SCOR
     """
     columns = ("customer_id", "order_id", "order_date", "updated_at")
     sheets = sheets.select(*columns).where(F.col("updated_at") < ts_literal(str(moment)))
-    model, quality = train_churn_model(sheets, moment)
+    model, quality = train_churn_model(sheets, moment, store)
     customers = customer_features(sheets, moment)
     if model is None:
         return store.write(customers.select("customer_id", F.lit(0.5).alias("churn_probability")), "churn_scores")
