@@ -1,11 +1,12 @@
 """Document fingerprints by consistent weighted sampling.
 
 The terms of a document are its pairs of neighbouring words, weighted by how
-often they occur: a term that occurs n times has the levels 1 to n. Every sample
-gives each term and level a hash value of its own and draws the smallest, so the
-chance of a term grows with its weight. Two documents
-draw the same sample with a probability equal to their generalised Jaccard
-similarity: the sum of the smaller weights over the sum of the larger ones.
+often they occur. For every sample a term gets two gamma variates r and c and a
+uniform one b, all derived from its hash. Its weight w is rounded down to y, one
+of the steps exp(r (t - b)) for whole t, and the term with the smallest
+c / (y exp(r)) is drawn, together with t. Two documents draw the same with a
+probability equal to their generalised Jaccard similarity: the sum of the
+smaller weights over the sum of the larger ones. Weights need not be whole.
 """
 
 from __future__ import annotations
@@ -19,22 +20,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimsmith.llm.batches import by_size, utf8
-from dimsmith.llm.word_hashes import hash_words, least_hashes, mix, word_sequences
+from dimsmith.llm.word_hashes import hash_words, mix, word_sequences
 
 SAMPLES = 128
-
-
-def _levels(terms: np.ndarray) -> np.ndarray:
-    """One 64-bit value per term and level: the n-th of equal ``terms`` stands for level n."""
-    terms = np.sort(terms)
-    places = np.arange(len(terms))
-    first = np.maximum.accumulate(np.where(np.append(True, terms[1:] != terms[:-1])[:len(terms)], places, 0))
-    return mix(terms + mix((places - first).astype(np.uint64)))
+#: Bytes of text that share one table of variates, and terms whose variates are drawn at once, so that both stay in the processor's cache.
+SHARED_BYTES = 500_000
+BLOCK_TERMS = 1 << 14
+_KEYS = np.random.default_rng(7).integers(0, 1 << 63, (SAMPLES, 2), dtype=np.uint64)
+_GRID = np.linspace(0, 30, 300_000)
+#: Quantiles of the gamma distribution with shape 2, of which the first 16 bits of a hash pick one.
+_GAMMA = np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), 1 - (1 + _GRID) * np.exp(-_GRID), _GRID).astype(np.float32)
+
+
+def _draws(terms: np.ndarray, log_weights: np.ndarray, sample: int) -> np.ndarray:
+    """For each term a number that orders terms by c / (y exp(r)), with a byte at its end that stands for term and t."""
+    first = mix(terms ^ _KEYS[sample, 0])
+    second = (first ^ _KEYS[sample, 1]) * np.uint64(0x9E3779B97F4A7C15)
+    r = _GAMMA[first >> np.uint64(48)]
+    low = first.astype(np.uint32)
+    b = (low >> np.uint32(8)).astype(np.float32) * np.float32(2.0 ** -24)
+    # c decides which term is drawn, so it comes from two whole uniform numbers instead of a table
+    high = (second >> np.uint64(32)).astype(np.uint32)
+    c = -np.log((high + 0.5) * ((high ^ second.astype(np.uint32)) + 0.5) * 2.0 ** -64)
+    t = np.floor(log_weights / r + b)
+    least = c.astype(np.float32) * np.exp(r * (b - t - np.float32(1)))
+    name = low + t.astype(np.int64).astype(np.uint32) * np.uint32(0x9D)
+    return (least.view(np.uint32) & np.uint32(0xFFFFFF00)) | (name & np.uint32(0xFF))
+
+
+def weighted_samples(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """One byte per bag and sample, standing for the term and t drawn; zeros for an empty bag.
+
+    A bag has the 64-bit hashes of its terms, each once, and their weights
+    above zero. Terms that several bags hold at the same weight are drawn once.
+    """
+    out = np.zeros((len(bags), SAMPLES), dtype=np.uint8)
+    full = [i for i, (terms, _) in enumerate(bags) if len(terms)]
+    if not full:
+        return out
+    starts = np.cumsum([0, *(len(bags[i][0]) for i in full)])[:-1]
+    terms, weights = (np.concatenate([bags[i][part] for i in full]) for part in (0, 1))
+    logs = np.log(weights).astype(np.float32)
+    _, once, places = np.unique(mix(terms + mix(logs.view(np.uint32).astype(np.uint64))), return_index=True, return_inverse=True)
+    terms, logs = terms[once], logs[once]
+    drawn = np.empty(len(terms), dtype=np.uint32)
+    for sample in range(SAMPLES):
+        for at in range(0, len(terms), BLOCK_TERMS):
+            block = slice(at, at + BLOCK_TERMS)
+            drawn[block] = _draws(terms[block], logs[block], sample)
+        out[full, sample] = np.minimum.reduceat(drawn[places], starts) & np.uint32(0xFF)
+    return out
 
 
 def _fingerprints(texts: list[bytes]) -> list[str]:
     pairs, at = word_sequences(*hash_words(texts), 2)
-    return [row.tobytes().hex() for row in least_hashes([_levels(pairs[a:b]) for a, b in zip(at, at[1:])], SAMPLES)]
+    return [row.tobytes().hex() for row in weighted_samples([np.unique(pairs[a:b], return_counts=True) for a, b in zip(at, at[1:])])]
 
 
 def add_fingerprints(docs: DataFrame, **columns: str) -> DataFrame:
@@ -48,8 +88,10 @@ def add_fingerprints(docs: DataFrame, **columns: str) -> DataFrame:
     kept = [field for field in docs.schema if field.name not in columns and field.name not in columns.values()]
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, len(kept)):
-            added = [pa.array(_fingerprints(utf8(column)), pa.string()) for column in batch.columns[len(kept):]]
+        for batch in by_size(batches, len(kept), SHARED_BYTES):
+            # all texts of a row go together, since they may have terms in common
+            made = _fingerprints([text for column in batch.columns[len(kept):] for text in utf8(column)])
+            added = [pa.array(made[at:at + len(batch)], pa.string()) for at in range(0, len(made), len(batch))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *added],
                                              names=[*(field.name for field in kept), *columns])
 
