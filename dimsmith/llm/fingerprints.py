@@ -23,29 +23,45 @@ from dimsmith.llm.batches import by_size, utf8
 from dimsmith.llm.word_hashes import hash_words, mix, word_sequences
 
 SAMPLES = 128
-#: Bytes of text that share one table of variates, and terms whose variates are drawn at once, so that both stay in the processor's cache.
+#: Bytes of text that share one table of draws, and terms drawn at once, so that both stay in the processor's cache.
 SHARED_BYTES = 500_000
-BLOCK_TERMS = 1 << 14
-_KEYS = np.random.default_rng(7).integers(0, 1 << 63, (SAMPLES, 2), dtype=np.uint64)
+BLOCK_TERMS = 1 << 16
+#: Terms are first compared with this over a bag's total weight; the smallest value of a bag is above it once in e^7 samples.
+REACH = 7.0
+_KEYS = np.random.default_rng(7).integers(0, 1 << 63, SAMPLES, dtype=np.uint64)
 _GRID = np.linspace(0, 30, 300_000)
-#: Quantiles of the gamma distribution with shape 2, of which the first 16 bits of a hash pick one.
+#: Quantiles of the gamma distribution with shape 2, of which 16 bits of a hash pick one, and exp(-r) of the largest for their first 12 bits.
 _GAMMA = np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), 1 - (1 + _GRID) * np.exp(-_GRID), _GRID).astype(np.float32)
+_SHRINK = np.exp(-_GAMMA[15::16]) * np.float32(0.999)
+_UNDRAWN = np.uint32(0xFFFFFFFF)
 
 
-def _draws(terms: np.ndarray, log_weights: np.ndarray, sample: int) -> np.ndarray:
-    """For each term a number that orders terms by c / (y exp(r)), with a byte at its end that stands for term and t."""
-    first = mix(terms ^ _KEYS[sample, 0])
-    second = (first ^ _KEYS[sample, 1]) * np.uint64(0x9E3779B97F4A7C15)
-    r = _GAMMA[first >> np.uint64(48)]
-    low = first.astype(np.uint32)
-    b = (low >> np.uint32(8)).astype(np.float32) * np.float32(2.0 ** -24)
-    # c decides which term is drawn, so it comes from two whole uniform numbers instead of a table
-    high = (second >> np.uint64(32)).astype(np.uint32)
-    c = -np.log((high + 0.5) * ((high ^ second.astype(np.uint32)) + 0.5) * 2.0 ** -64)
-    t = np.floor(log_weights / r + b)
-    least = c.astype(np.float32) * np.exp(r * (b - t - np.float32(1)))
-    name = low + t.astype(np.int64).astype(np.uint32) * np.uint32(0x9D)
-    return (least.view(np.uint32) & np.uint32(0xFFFFFF00)) | (name & np.uint32(0xFF))
+def _draws(terms: np.ndarray, log_weights: np.ndarray, limits: np.ndarray, sample: int) -> np.ndarray:
+    """For each term a number that orders terms by c / (y exp(r)), with a byte at its end that stands for term and t.
+
+    Terms whose value is certainly above their limit times their weight are not
+    worked out: c is at least the sum of its two uniform numbers, and y at most the
+    weight. A first hash has the leading digits, which is enough to tell; a second one has the rest.
+    """
+    first = (terms ^ _KEYS[sample]) * np.uint64(0xBF58476D1CE4E5B9)
+    first ^= first >> np.uint64(32)
+    first *= np.uint64(0x94D049BB133111EB)
+    low, high = first.view(np.uint32)[0::2], first.view(np.uint32)[1::2]
+    least_c = low.astype(np.float32) * np.float32(2.0 ** -32)
+    least_c += (high & np.uint32(0xFFFFF)).astype(np.float32) * np.float32(2.0 ** -20)
+    least_c *= _SHRINK.take((high >> np.uint32(20)).astype(np.intp), mode="clip")
+    near = np.flatnonzero(least_c < limits)
+    low, high, rest = low[near], high[near], mix(first[near])
+    r = _GAMMA.take(((high >> np.uint32(20)) * np.uint32(16) + (rest & np.uint64(15))).astype(np.intp), mode="clip")
+    b = ((rest >> np.uint64(4)) & np.uint64(0xFFFFFF)).astype(np.float32) * np.float32(2.0 ** -24)
+    more = (rest >> np.uint64(36)).astype(np.float64) * 2.0 ** -28
+    c = -np.log((1 - (low + 0.5) * 2.0 ** -32) * (1 - ((high & np.uint32(0xFFFFF)) + more) * 2.0 ** -20))
+    t = np.floor(log_weights[near] / r + b)
+    value = c.astype(np.float32) * np.exp(r * (b - t - np.float32(1)))
+    name = (rest >> np.uint64(28)).astype(np.uint32) + t.astype(np.int64).astype(np.uint32) * np.uint32(0x9D)
+    out = np.full(len(terms), _UNDRAWN)
+    out[near] = (value.view(np.uint32) & np.uint32(0xFFFFFF00)) | (name & np.uint32(0xFF))
+    return out
 
 
 def weighted_samples(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -55,26 +71,40 @@ def weighted_samples(bags: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     above zero. Terms that several bags hold at the same weight are drawn once.
     """
     out = np.zeros((len(bags), SAMPLES), dtype=np.uint8)
-    full = [i for i, (terms, _) in enumerate(bags) if len(terms)]
-    if not full:
+    full = np.array([i for i, (terms, _) in enumerate(bags) if len(terms)], dtype=np.int64)
+    if not len(full):
         return out
-    starts = np.cumsum([0, *(len(bags[i][0]) for i in full)])[:-1]
+    ends = np.cumsum([len(bags[i][0]) for i in full])
+    starts = np.append(0, ends[:-1])
     terms, weights = (np.concatenate([bags[i][part] for i in full]) for part in (0, 1))
+    reach = (REACH / np.add.reduceat(weights.astype(np.float64), starts)).astype(np.float32)
     logs = np.log(weights).astype(np.float32)
     _, once, places = np.unique(mix(terms + mix(logs.view(np.uint32).astype(np.uint64))), return_index=True, return_inverse=True)
-    terms, logs = terms[once], logs[once]
-    drawn = np.empty(len(terms), dtype=np.uint32)
+    limits = np.zeros(len(once), dtype=np.float32)
+    np.maximum.at(limits, places, np.repeat(reach, ends - starts))
+    terms, logs, limits = terms[once], logs[once], limits * weights[once].astype(np.float32)
+    drawn, spread = np.empty(len(terms), dtype=np.uint32), np.empty(len(places), dtype=np.uint32)
+    within = reach.view(np.uint32) & np.uint32(0xFFFFFF00)
     for sample in range(SAMPLES):
         for at in range(0, len(terms), BLOCK_TERMS):
             block = slice(at, at + BLOCK_TERMS)
-            drawn[block] = _draws(terms[block], logs[block], sample)
-        out[full, sample] = np.minimum.reduceat(drawn[places], starts) & np.uint32(0xFF)
+            drawn[block] = _draws(terms[block], logs[block], limits[block], sample)
+        smallest = np.minimum.reduceat(np.take(drawn, places, out=spread, mode="clip"), starts)
+        again = np.flatnonzero(smallest >= within)  # a term that was left out may be smaller
+        if len(again):
+            own = np.concatenate([places[starts[bag]:ends[bag]] for bag in again])
+            at = np.cumsum([0, *(ends[again] - starts[again])[:-1]])
+            smallest[again] = np.minimum.reduceat(_draws(terms[own], logs[own], np.full(len(own), np.inf, dtype=np.float32), sample), at)
+        out[full, sample] = smallest & np.uint32(0xFF)
     return out
 
 
 def _fingerprints(texts: list[bytes]) -> list[str]:
-    pairs, at = word_sequences(*hash_words(texts), 2)
-    return [row.tobytes().hex() for row in weighted_samples([np.unique(pairs[a:b], return_counts=True) for a, b in zip(at, at[1:])])]
+    distinct = list(dict.fromkeys(texts))
+    pairs, at = word_sequences(*hash_words(distinct), 2)
+    drawn = weighted_samples([np.unique(pairs[a:b], return_counts=True) for a, b in zip(at, at[1:])])
+    made = {text: row.tobytes().hex() for text, row in zip(distinct, drawn)}
+    return [made[text] for text in texts]
 
 
 def add_fingerprints(docs: DataFrame, **columns: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from dimsmith.llm import fingerprints
 from dimsmith.llm.fingerprints import SAMPLES, weighted_samples
 
 
@@ -28,3 +29,14 @@ def test_empty_bags_and_single_terms():
     made = weighted_samples([(none, none), (one, np.array([2.0])), (none, none), (one, np.array([2.0]))])
     assert not made[0].any() and not made[2].any() and (made[1] == made[3]).all() and made[1].any()
     assert weighted_samples([]).shape == (0, SAMPLES)
+
+
+def test_terms_left_out_at_first_change_no_draw(monkeypatch):
+    draw = np.random.default_rng(2)
+    names = draw.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    bags = [(names[a:a + n], draw.integers(1, 4, n)) for a, n in zip(draw.integers(0, 3000, 60), draw.integers(1, 2000, 60))]
+    quick = weighted_samples(bags)
+    monkeypatch.setattr(fingerprints, "REACH", np.inf)
+    assert (weighted_samples(bags) == quick).all()
+    monkeypatch.setattr(fingerprints, "REACH", 0.5)
+    assert (weighted_samples(bags) == quick).all()
