@@ -186,23 +186,21 @@ def run_drill_across_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def periodic_snapshot(movements: DataFrame, keys: list[str], day: str, qty: str) -> DataFrame:
     """Month-end quantity on hand per key from signed movements, carried over idle months.
 
-    Movements are summed per key and month first; each key then gets one row
-    per month from its first movement through the latest month of the whole
-    table, and a running sum over those months gives the quantity on hand.
+    Movements are summed per key and month first, and a running sum over those
+    months gives the quantity on hand. Each such row is then repeated until the
+    month before the key's next movement, or through the latest month of the
+    whole table, so that only months with movements are shuffled and sorted.
     """
     m = movements.where(F.col(day).isNotNull()).select(
         *keys, F.trunc(F.to_date(day), "month").alias("month"), F.col(qty).alias("qty"))
+    last = F.lit(m.agg(F.max("month")).first()[0]).cast("date")
     monthly = m.groupBy(*keys, "month").agg(F.sum("qty").alias("qty"))
-    last = monthly.agg(F.max("month")).first()[0]
-    firsts = monthly.groupBy(*keys).agg(F.min("month").alias("first"))
-    spine = firsts.select(*keys, F.explode(F.sequence(
-        F.col("first"), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    # null-safe, so that stock without a product or place keeps its movements
-    moved = monthly.select(*[F.col(c).alias(f"__{c}") for c in (*keys, "month")], "qty")
-    j = spine.join(moved, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in (*keys, "month")], "left")
-    w = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select(*keys, "month", F.sum(F.coalesce("qty", F.lit(0.0))).over(w)
-                    .alias("quantity_on_hand"))
+    w = Window.partitionBy(*keys).orderBy("month")
+    on_hand = F.sum(F.coalesce("qty", F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.coalesce(F.add_months(F.lead("month").over(w), -1), last)
+    held = monthly.select(*keys, "month", on_hand.alias("quantity_on_hand"), until.alias("until"))
+    months = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))
+    return held.select(*keys, months.alias("month"), "quantity_on_hand")
 
 
 def run_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

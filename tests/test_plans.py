@@ -7,7 +7,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from dimsmith.plans import shop, warehouse
+from dimsmith.plans import analytics, shop, warehouse
 from dimsmith.plans.warehouse import WarehouseBuild, mart_funnel_long, monthly_summary
 from tests.conftest import data_dir
 
@@ -64,3 +64,10 @@ def test_daily_sales_reads_four_columns(spark):
 def test_order_line_fact_scans_the_export_once(spark):
     plan = _plan(shop.run_fact_order_lines(spark, data_dir("sf0.001")))
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_idle_months_of_stock_are_filled_in_after_the_last_shuffle(spark):
+    moves = spark.sql("select 1L as product, date'2024-01-05' as day, 4.0D as qty")
+    plan = _plan(analytics.periodic_snapshot(moves, ["product"], "day", "qty"))
+    assert "Join" not in plan
+    assert "explode" in plan.split("Window")[0] and "explode" not in plan.split("Exchange", 1)[1]
