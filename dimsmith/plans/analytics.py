@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import date_key, hash_key, initial_mask, month_label, sha256_hex
 from dimsmith.operators.cleanse import stage
-from dimsmith.operators.joins import resolve_parent
+from dimsmith.operators.joins import frequent_keys, resolve_parent, spread_join
 from dimsmith.operators.keys import sequence_key
 from dimsmith.plans.shop import latest_orders
 from dimsmith.plans.warehouse import MONEY_SUM, WarehouseBuild
@@ -20,11 +20,15 @@ from dimsmith.workspace import Warehouse
 
 def wide_table(fact: DataFrame, dim_sp: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame,
                dim_st: DataFrame, dim_br: DataFrame) -> DataFrame:
-    """Each fact row with the attributes of every dimension it points to."""
-    f = fact
+    """Each fact row with the attributes of every dimension it points to.
+
+    Customers outgrow a broadcast, and a few of them hold much of the events.
+    """
+    hot = frequent_keys(fact, {"customer": ["customer_key"]})["customer"]
+    customers = dim_cust.select("customer_key", "customer_name", "account_name", "channel_name")
+    f = spread_join(fact, customers, ["customer_key"], hot, "event_id")
     for dim, key, cols in (
             (dim_sp, "sales_person_key", ["sales_person_name"]),
-            (dim_cust, "customer_key", ["customer_name", "account_name", "channel_name"]),
             (dim_prod, "product_key", ["product_name", "category_name", "service_name"]),
             (dim_st, "stage_key", ["stage_name", "stage_order"]),
             (dim_br, "branch_key", ["branch_name", "region_name"])):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dimsmith.operators.joins import frequent_keys, spread_join
 from dimsmith.operators.keys import attribute_key, extend_sequence, sequence_key
 
 
@@ -90,3 +91,13 @@ def test_salted_key_join_equals_plain_join(spark):
 
     assert sorted(map(tuple, plain.collect()), key=order) == sorted(map(tuple, salted.collect()), key=order)
     assert salted.count() == 405
+
+
+def test_rows_of_a_frequent_key_spread_over_tasks(spark):
+    facts = spark.range(400).selectExpr("id", "if(id < 390, 7, if(id < 395, id, null)) as k")
+    dim = spark.createDataFrame([(7, "hot"), (391, "cold")], "k long, name string")
+    hot = frequent_keys(facts, {"k": ["k"]}, top=2)["k"]
+    joined = spread_join(facts, dim.hint("merge"), ["k"], hot, "id")
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 400 and {(r.k, r.name) for r in rows} == {(7, "hot"), (391, "cold"), (390, None), (392, None), (393, None), (394, None), (None, None)}
+    assert joined.repartition(1).count() == 400
