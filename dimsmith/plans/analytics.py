@@ -58,25 +58,23 @@ WIDE_GROUPS = {
 
 
 def star_from_events(flat: DataFrame, groups: dict[str, tuple[str, ...]],
-                     wh: Warehouse) -> tuple[DataFrame, dict[str, DataFrame]]:
+                     wh: Warehouse, row_id: str = "event_id") -> tuple[DataFrame, dict[str, DataFrame]]:
     """Split a flat event table into one dimension per attribute group and a fact.
 
     Each group's distinct value combinations (NULL equal to NULL) get a
     gap-free bigint key; the fact keeps the other columns and swaps each group
-    for its key through a NULL-safe join. Dimensions are stored in ``wh``.
+    for its key through a NULL-safe join, in which rows of frequent combinations
+    are spread by ``row_id``. Dimensions are stored in ``wh``.
     """
     dims = {}
+    frequent = frequent_keys(flat, groups)
     fact = flat
     for name, cols in groups.items():
         key = f"{name}_key"
         dim = wh.write(sequence_key(flat.select(*cols).distinct(), list(cols), key),
                        f"dim_{name}")
         dims[name] = dim
-        cond = None
-        for c in cols:
-            term = fact[c].eqNullSafe(dim[c])
-            cond = term if cond is None else cond & term
-        fact = fact.join(dim, cond, "left").drop(*[dim[c] for c in cols]).drop(*cols)
+        fact = spread_join(fact, dim, cols, frequent[name], row_id).drop(*cols)
     return fact, dims
 
 
