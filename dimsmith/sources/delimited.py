@@ -15,6 +15,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # value into NULL, so NULL and "" can only be told apart when the marker for an
 # unquoted empty field differs from the empty string that "" reads as.
 _UNQUOTED_EMPTY = "\u0000"
+# A quoted field may hold line breaks, so one task reads a whole file.
+ROWS_PER_FILE = 500_000
 
 
 def _options(sep: str) -> dict[str, str]:
@@ -33,7 +35,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
             .option("emptyValue", "").option("enforceSchema", "false").schema(schema).csv(path))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write ``df`` as delimited text with a header to a new path; empty strings become ``""``."""
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` as delimited text with a header to a new path; empty strings become ``""``.
+
+    Each file gets ``rows_per_file`` rows at most, so that many tasks can read a large table.
+    """
     (df.write.mode("errorifexists").options(**_options(sep)).option("emptyValue", '""')
-     .option("quoteAll", "false").csv(path))
+     .option("quoteAll", "false").option("maxRecordsPerFile", rows_per_file).csv(path))

@@ -62,3 +62,12 @@ def test_write_refuses_to_overwrite_its_own_input(spark):
         write_table(spark.range(2), wh.path("t"))
     copy = copy_table(spark, wh.path("t"), wh.path("t_backup"))
     assert sorted(r.id for r in copy.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_a_large_delimited_table_is_read_by_many_tasks(spark):
+    path = Warehouse.for_run(spark, "test_tsv_files").path("t")
+    rows = spark.range(0, 10, 1, 1).selectExpr("cast(id as string) as a", "'x\\ny' as b")
+    write_delimited(rows, path, rows_per_file=4)
+    back = read_delimited(spark, path, rows.schema)
+    assert len({f for f in back.inputFiles()}) == 3
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
