@@ -55,14 +55,16 @@ def _scd2(history: DataFrame | None, snapshot: DataFrame, key: str, updated_at:
     if check_order:
         j = _guard(j, is_changed & (F.col(f"s.{updated_at}") <= F.col("h.valid_from")),
                    "a snapshot would open a version at or before the open one")
-    hist_cols = history.columns
-    kept_open = j.where(~is_changed & ~is_new).select(*[F.col(f"h.{c}").alias(c) for c in hist_cols])
-    closing = j.where(is_changed).select(
-        *[(F.col(f"s.{updated_at}") if c == "valid_to" else F.col(f"h.{c}")).alias(c)
-          for c in hist_cols])
-    opening = new_version(j.where(is_changed | is_new).select(
-        *[F.col(f"s.{c}").alias(c) for c in cols]))
-    return closed.unionByName(kept_open).unionByName(closing).unionByName(opening)
+    # One full join makes all rows of a key. Separate joins for kept, closed and new versions
+    # would each read both sides again, and could broadcast a history that is small only on disk.
+    stays = [F.col(f"h.{c}").alias(c) for c in history.columns]
+    closes = [(F.col(f"s.{updated_at}") if c == "valid_to" else F.col(f"h.{c}")).alias(c) for c in history.columns]
+    new = {"version_id": hash_key([F.col(f"s.{key}"), F.col(f"s.{updated_at}")]), "valid_from": F.col(f"s.{updated_at}"),
+           "valid_to": F.lit(None).cast("timestamp_ntz")}
+    opens = [new.get(c, F.col(f"s.{c}") if c in cols else F.lit(None)).alias(c) for c in history.columns]
+    versions = (F.when(is_new, F.array(F.struct(*opens)))
+                .when(is_changed, F.array(F.struct(*closes), F.struct(*opens))).otherwise(F.array(F.struct(*stays))))
+    return closed.unionByName(j.select(F.inline(versions)))
 
 
 def scd2_check(history: DataFrame | None, snapshot: DataFrame, key: str,

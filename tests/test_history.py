@@ -148,3 +148,11 @@ def test_history_from_monthly_snapshots_matches_brute_force(spark, mode):
     months = [dt.datetime(2024, m, 1) for m in (2, 3, 4, 5)]
     assert got == _brute_force_history([tuple(r) for r in feed.collect()], months, mode)
     assert hist.columns == list(HISTORY_COLUMNS)
+
+
+def test_history_update_is_one_join_without_a_broadcast(spark, capsys):
+    # a made-up customer
+    row = [("c1", "Ann", "a@x", "Tokyo", _t(0), _t(3))]
+    scd2_timestamp(scd2_timestamp(None, _snap(spark, row), "customer_id"), _snap(spark, row), "customer_id").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and "Broadcast" not in plan
