@@ -67,7 +67,17 @@ class VersionedTable:
 
     def current(self) -> DataFrame | None:
         """The newest committed state, or None before the first commit."""
-        entries = self._entries()
+        return self._read(self._entries())
+
+    def later_than(self, mark: str) -> DataFrame | None:
+        """The commits that may hold rows after ``mark``, or None if there are none.
+
+        A commit records the greatest value in the table up to then, so one
+        whose own mark is not after ``mark`` holds no later row and stays unread.
+        """
+        return self._read([r for r in self._entries() if r["mark"] is None or r["mark"] > mark])
+
+    def _read(self, entries: list) -> DataFrame | None:
         if not entries:
             return None
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.operators.incremental import (
-    align_schema, assert_unique, load_append, load_delete_insert, load_merge, new_rows,
+    align_schema, assert_unique, load_append, load_delete_insert, load_merge, new_rows, unseen_rows,
 )
 from dimsmith.operators.keys import extend_sequence, sequence_key
 from dimsmith.operators.versioned import VersionedTable
@@ -45,13 +45,9 @@ def schema_change_run(table: VersionedTable, batch: DataFrame, policy: str) -> D
     return table.commit(align_schema(current, batch, policy))
 
 
-ROW_HASH = "event_row_hash"
-
-
-def row_hash(cols: Sequence[str]):
-    """SHA-256 of a row's JSON text: equal exactly for rows equal in every column, NULL
-    equal to NULL (unlike a joined-text hash, values cannot run into each other)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+# Columns of a staged event that the fact replaces by keys. They are stored beside it, so that
+# a later run can tell which events are already loaded.
+NATURAL_KEYS = ("sales_person_id", "customer_id", "product_id", "branch_id", "stage_id")
 
 
 def incremental_fact_run(build: WarehouseBuild, table: VersionedTable, events: DataFrame,
@@ -60,33 +56,33 @@ def incremental_fact_run(build: WarehouseBuild, table: VersionedTable, events: D
 
     Takes the staged events newer than the stored fact's latest event time
     minus ``lookback_days`` (all of them on a first run), drops those already
-    loaded (compared on the whole staged event row, NULL equal to NULL, by a
-    row hash kept beside the fact), resolves the rest against the current
-    dimensions and appends them. Only stored rows inside the lookback window
-    are compared, so a run costs its batch, not the table. The stored rows
-    carry ``event_row_hash``; ``fact_rows`` drops it.
+    loaded (compared on the whole staged event row, NULL equal to NULL),
+    resolves the rest against the current dimensions and appends them. Only
+    commits that reach into the lookback window are read, so a run costs its
+    batch, not the table. The stored rows carry the events' natural keys;
+    ``fact_rows`` drops them.
     """
-    current = table.current()
     mark = table.mark
-    staged = events.distinct()
-    if mark is not None:
-        cutoff = F.lit(mark).cast("timestamp_ntz") - F.make_interval(days=F.lit(lookback_days))
-        staged = staged.where(F.col("event_timestamp") > cutoff)
-    staged = staged.withColumn(ROW_HASH, row_hash(events.columns))
-    if current is not None:
+    if mark is None:
+        stored = table.current()
+    else:
+        start = F.lit(mark).cast("timestamp_ntz") - F.make_interval(days=F.lit(lookback_days))
+        cutoff = build.spark.range(1).select(start.cast("string")).first()[0]
+        recent = F.col("event_timestamp") > F.lit(cutoff).cast("timestamp_ntz")
+        events = events.where(recent)
         # A stored row equal to a fresh one shares its event time, which is after the cutoff.
-        window = current if mark is None else current.where(F.col("event_timestamp") > cutoff)
-        staged = staged.join(window.select(ROW_HASH), ROW_HASH, "left_anti")
+        stored = table.later_than(cutoff)
+        stored = None if stored is None else stored.where(recent)
     fact = fact_opportunity_events(
-        staged, build.dim_sales_person(), build.dim_customer(), build.dim_product(),
-        build.dim_branch(), build.dim_stage(), strict=build.strict, carry=(ROW_HASH,))
+        unseen_rows(stored, events), build.dim_sales_person(), build.dim_customer(), build.dim_product(),
+        build.dim_branch(), build.dim_stage(), strict=build.strict, carry=NATURAL_KEYS)
     return table.append(fact, stop_before_manifest=stop_after_write,
                         mark_column="event_timestamp")
 
 
 def fact_rows(stored: DataFrame) -> DataFrame:
     """The fact columns of an incrementally loaded fact."""
-    return stored.drop(ROW_HASH)
+    return stored.drop(*NATURAL_KEYS)
 
 
 def incremental_daily_orders_run(table: VersionedTable, orders: DataFrame) -> DataFrame:
@@ -167,5 +163,5 @@ def new_since_watermark(source: DataFrame, target: DataFrame | None, col: str,
 
 
 __all__ = ["append_run", "merge_run", "delete_insert_run", "schema_change_run",
-           "incremental_fact_run", "fact_rows", "row_hash", "incremental_daily_orders_run", "incremental_dim_customer_run",
+           "incremental_fact_run", "fact_rows", "incremental_daily_orders_run", "incremental_dim_customer_run",
            "microbatch_run", "new_since_watermark", "load_append", "assert_unique"]

@@ -6,17 +6,21 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimsmith.operators.incremental import (
     align_schema, apply_retention, latest_by, load_append, load_delete_insert, load_merge,
-    merge_distinct, new_rows,
+    merge_distinct, new_rows, unseen_rows,
 )
 from dimsmith.operators.versioned import VersionedTable
-from dimsmith.plans.loads import microbatch_run
+from dimsmith.plans.loads import fact_rows, incremental_fact_run, microbatch_run
+from dimsmith.plans.warehouse import FACT_COLUMNS, WarehouseBuild
+from dimsmith.sources.tables import SOURCE_SCHEMAS
 from dimsmith.workspace import Warehouse
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2024, 1, 1)
 SCHEMA = "id string, t timestamp_ntz, v int"
@@ -62,6 +66,32 @@ def test_merge_on_whole_rows_with_nulls(spark):
     assert merge_distinct(target, batch).count() == 2
 
 
+def test_unseen_rows_are_new_and_distinct(spark):
+    target = spark.createDataFrame([("a", None, 1, "x"), ("b", _t(1), None, "y")], SCHEMA + ", kept string")
+    batch = spark.createDataFrame([("a", None, 1), ("b", _t(1), None), ("b", _t(1), 2), ("b", _t(1), 2), (None, None, None)], SCHEMA)
+    assert _rows(unseen_rows(target, batch)) == _rows(spark.createDataFrame([("b", _t(1), 2), (None, None, None)], SCHEMA))
+    assert unseen_rows(None, batch).count() == 4
+
+
+def test_incremental_fact_reads_only_commits_in_the_lookback(spark):
+    # events made up for the test: one on the first day of each month, the last one sent again with a correction
+    schema = SOURCE_SCHEMAS["opportunity_events"]
+    events = [spark.createDataFrame([(f"E{m}", "P", None, "PROD1", "B", dt.datetime(2024, m, 1), "S", Decimal(m), None)], schema)
+              for m in range(1, 5)]
+    build = WarehouseBuild(spark, data_dir("sf0.001"))
+    table = VersionedTable(spark, build.wh.path("fact"), new=True)
+    for batch in events:
+        incremental_fact_run(build, table, batch)
+    whole, recent = table.current(), table.later_than("2024-03-29 00:00:00")
+    assert len(whole.inputFiles()) == 4 and len(recent.inputFiles()) == 1
+    assert table.later_than("2024-04-01 00:00:00") is None
+    again = events[3].unionByName(events[3].withColumn("contract_amount", F.lit(5).cast("decimal(15,2)")))
+    incremental_fact_run(build, table, again)
+    assert sorted((r.event_id, r.contract_amount) for r in fact_rows(table.current()).collect() if r.event_id == "E4" and r.contract_amount) == [
+        ("E4", Decimal(5))]
+    assert table.current().count() == 5 and fact_rows(table.current()).columns == list(FACT_COLUMNS)
+
+
 def test_latest_by_handles_a_hot_key(spark):
     rows = [("hot", _t(i % 50), i) for i in range(2000)] + [("cold", _t(1), 5)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(8)
